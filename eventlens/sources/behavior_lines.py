@@ -33,10 +33,11 @@ def _integer(field: Column, sql_type: str) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines with their typed fields and a ``reason`` (null when valid).
 
-    Rows repeating a ``(file_name, line_no)`` are one line; the de-duplication is
-    an aggregate whose map side folds copies before the shuffle.
+    Rows repeating a ``(file_name, line_no)`` are copies of one landed line, so a
+    whole-row ``distinct`` (a hash aggregate folding copies map-side) is the same
+    as de-duplicating on that key.
     """
-    distinct = lines.dropDuplicates(["file_name", "line_no"])
+    distinct = lines.distinct()
     fields = F.split(F.col("value"), ",", -1)
     parsed = distinct.select(
         "file_name", "line_no", "value",

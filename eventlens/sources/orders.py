@@ -26,8 +26,13 @@ MESSAGE_KEY = ["topic", "msg_partition", "msg_offset"]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``(topic, msg_partition, msg_offset)``; dump copies collapse map-side."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    """One row per ``(topic, msg_partition, msg_offset)``.
+
+    Rows sharing that key are copies of one dump row, so a whole-row ``distinct``
+    gives the same result as de-duplicating on the key, and plans as a hash
+    aggregate whose map side folds copies before the shuffle.
+    """
+    return messages.distinct()
 
 
 def _member(v: Column, key: str) -> Column:
@@ -44,7 +49,11 @@ def _absent_or_null(member: Column) -> Column:
 
 def classify_orders(messages: DataFrame) -> DataFrame:
     """Distinct order-topic messages with typed order columns and a ``reason`` (null if valid)."""
-    orders = distinct_messages(messages.filter(F.col("topic") == ORDER_TOPIC))
+    return classify_order_messages(distinct_messages(messages.filter(F.col("topic") == ORDER_TOPIC)))
+
+
+def classify_order_messages(orders: DataFrame) -> DataFrame:
+    """Type each message row as an order (no de-duplication, so it also runs on streams)."""
     v = F.try_parse_json(F.col("value"))
     staged = orders.select("msg_partition", "msg_offset", "msg_time", "value", v.alias("_v"))
     v = F.col("_v")

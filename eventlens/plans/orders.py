@@ -64,7 +64,27 @@ def rank_spenders(spend: DataFrame, n: int = 10, ascending: bool = False) -> Dat
 def top_spenders(orders: DataFrame, n: int = 10, size: str = SPEND_WINDOW,
                  slide: str = SPEND_SLIDE, ascending: bool = False,
                  by_arrival: bool = False) -> DataFrame:
-    return rank_spenders(spend_per_user_window(orders, size, slide, by_arrival), n, ascending)
+    """Per sliding window the ``n`` users with the largest (or, ``ascending``, smallest)
+    total_price, ties to the smaller user_id, with their first order's details.
+
+    Ranking needs only totals, so the windowed aggregate keeps fixed-width values
+    (sum and earliest time) and runs as a hash aggregate.  A window's first order
+    of a user always sits at that user's earliest time in the window, so the
+    details are looked up for the ranked rows only, from one row per
+    (user, time) holding the order with the smallest (partition, offset) there.
+    """
+    time_col = F.col("msg_time") if by_arrival else event_time_from_millis("ts_ms")
+    first_key = "msg_time" if by_arrival else "ts_ms"
+    totals = windowed_agg(orders, time_col, ["user_id"],
+                          [F.sum("price").alias("total_price"), F.min(first_key).alias("_first_at")],
+                          size, slide).drop("window")
+    order = F.asc("total_price") if ascending else F.desc("total_price")
+    ranked = top_n(totals, ["window_end_ms"], [order, F.asc("user_id")], n)
+    firsts = orders.groupBy("user_id", F.col(first_key).alias("_first_at")).agg(
+        F.min(F.struct("msg_partition", "msg_offset", "item_id", "city", "ts_ms")).alias("_first"))
+    return (ranked.join(firsts, ["user_id", "_first_at"])
+            .select("window_end_ms", "user_id", "total_price", F.col("_first.item_id").alias("item_id"),
+                    F.col("_first.city").alias("city"), F.col("_first.ts_ms").alias("first_ts_ms"), "rnk"))
 
 
 def leaderboard_entries(ranked: DataFrame, prefix: str = "TOPN:") -> DataFrame:

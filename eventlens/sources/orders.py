@@ -81,14 +81,26 @@ def classify_order_messages(orders: DataFrame) -> DataFrame:
         reason.alias("reason"))
 
 
+def _rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, as an ``explode`` of a zero-or-one element array.
+
+    A plain ``filter`` on ``reason`` would be pushed below the de-duplication
+    with the parsed VARIANT substituted into it, re-parsing every message once
+    per field check; the generator is not a filter, so it stays where it is and
+    reads the already-parsed columns.
+    """
+    one = F.when(condition, F.array(F.struct(*columns)))
+    return df.select(F.inline(one))
+
+
 def valid_orders(classified: DataFrame) -> DataFrame:
     """Typed orders: msg_partition, msg_offset, msg_time, user_id, item_id, city, price, ts_ms."""
-    return classified.filter(F.col("reason").isNull()).select(*ORDER_COLUMNS)
+    return _rows_where(classified, F.col("reason").isNull(), ORDER_COLUMNS)
 
 
 def rejected_orders(classified: DataFrame) -> DataFrame:
     """Quarantine rows: msg_partition, msg_offset, value (unchanged) and reason."""
-    return classified.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return _rows_where(classified, F.col("reason").isNotNull(), REJECT_COLUMNS)
 
 
 def parse_orders(messages: DataFrame) -> DataFrame:

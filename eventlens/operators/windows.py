@@ -44,3 +44,38 @@ def windowed_agg(df: DataFrame, time_col: str | Column, keys: Sequence[str | Col
 
 def drop_window(df: DataFrame) -> DataFrame:
     return df.drop("window")
+
+
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+
+
+def duration_seconds(duration: str) -> int | None:
+    """Seconds in a simple duration such as ``"5 minutes"`` or ``"600 seconds"`` (None if not simple)."""
+    parts = duration.strip().split()
+    if len(parts) != 2 or not parts[0].isdigit():
+        return None
+    unit = parts[1].lower().rstrip("s")
+    return int(parts[0]) * _UNIT_SECONDS[unit] if unit in _UNIT_SECONDS else None
+
+
+def sliding_counts(df: DataFrame, time_col: str | Column, keys: Sequence[str], size: str, slide: str,
+                   name: str = "count", weight: str | None = None) -> DataFrame:
+    """Rows (or sums of ``weight``) per sliding window and keys: ``window_end_ms, *keys, name``.
+
+    When the slide divides the size, rows are first counted per tumbling pane of
+    one slide and the pane counts are then summed over the size / slide panes of
+    each window ("No pane, no gain", Li et al., SIGMOD Record 2005).  The fan-out
+    into overlapping windows then multiplies partial counts rather than events,
+    so a key with many events per pane costs one row per pane and task.
+    Otherwise the windows are expanded directly from the rows.
+    """
+    tcol = F.col(time_col) if isinstance(time_col, str) else time_col
+    value = F.lit(1).cast("bigint") if weight is None else F.col(weight)
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
+    if not size_s or not slide_s or size_s % slide_s:
+        return windowed_agg(df, tcol, list(keys), [F.sum(value).alias(name)], size, slide).drop("window")
+    panes = (df.groupBy(F.window(tcol, slide).alias("pane"), *keys)
+             .agg(F.sum(value).alias("_pane_total")))
+    return (panes.groupBy(F.window(F.col("pane.start"), size, slide).alias("window"), *keys)
+            .agg(F.sum("_pane_total").alias(name))
+            .select(window_end_ms("window").alias("window_end_ms"), *keys, name))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import event_time_from_seconds, utc_day_from_seconds
 from eventlens.operators.lateness import late_rows
 from eventlens.operators.topn import top_n
-from eventlens.operators.windows import windowed_agg
+from eventlens.operators.windows import sliding_counts, windowed_agg
 from eventlens.sources.tables import read_table
 
 VIEW = "pv"
@@ -36,8 +36,8 @@ def views(behaviors: DataFrame) -> DataFrame:
 
 def item_view_counts(behaviors: DataFrame, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
     """Views per item and sliding window: ``window_end_ms, item_id, view_count``."""
-    return windowed_agg(views(behaviors), event_time_from_seconds("ts"), ["item_id"],
-                        [F.count(F.lit(1)).alias("view_count")], size, slide).drop("window")
+    return sliding_counts(views(behaviors), event_time_from_seconds("ts"), ["item_id"], size, slide,
+                          "view_count")
 
 
 def hot_items(behaviors: DataFrame, n: int = 5, size: str = "1 hour",
@@ -71,9 +71,9 @@ def hot_items_report(ranked: DataFrame) -> DataFrame:
 def hot_items_per_category(behaviors: DataFrame, n: int = 3, size: str = "1 hour",
                            slide: str = "5 minutes") -> DataFrame:
     """Per window and category the ``n`` most viewed items; views without a category are left out."""
-    counts = windowed_agg(views(behaviors).filter(F.col("category_id").isNotNull()),
-                          event_time_from_seconds("ts"), ["category_id", "item_id"],
-                          [F.count(F.lit(1)).alias("view_count")], size, slide).drop("window")
+    counts = sliding_counts(views(behaviors).filter(F.col("category_id").isNotNull()),
+                            event_time_from_seconds("ts"), ["category_id", "item_id"], size, slide,
+                            "view_count")
     ranked = top_n(counts, ["window_end_ms", "category_id"],
                    [F.desc("view_count"), F.asc("item_id")], n)
     return ranked.select("window_end_ms", "category_id", "item_id", "view_count", "rnk")
@@ -82,9 +82,8 @@ def hot_items_per_category(behaviors: DataFrame, n: int = 3, size: str = "1 hour
 def hot_categories(behaviors: DataFrame, n: int = 5, size: str = "1 hour",
                    slide: str = "5 minutes") -> DataFrame:
     """Per sliding window the ``n`` most viewed categories, ties to the smaller category_id."""
-    counts = windowed_agg(views(behaviors).filter(F.col("category_id").isNotNull()),
-                          event_time_from_seconds("ts"), ["category_id"],
-                          [F.count(F.lit(1)).alias("view_count")], size, slide).drop("window")
+    counts = sliding_counts(views(behaviors).filter(F.col("category_id").isNotNull()),
+                            event_time_from_seconds("ts"), ["category_id"], size, slide, "view_count")
     ranked = top_n(counts, ["window_end_ms"], [F.desc("view_count"), F.asc("category_id")], n)
     return ranked.select("window_end_ms", "category_id", "view_count", "rnk")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import event_time_from_seconds, utc_day_from_seconds
-from eventlens.operators.windows import windowed_agg
+from eventlens.operators.windows import sliding_counts
 from eventlens.sources.tables import read_table
 
 CLICK_LIMIT = 100
@@ -22,8 +22,7 @@ GROUP = ["day", "user_id", "ad_id"]
 
 def ad_clicks_by_province(clicks: DataFrame, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
     """Clicks per sliding window and province as stored (null is its own group)."""
-    return windowed_agg(clicks, event_time_from_seconds("ts"), ["province"],
-                        [F.count(F.lit(1)).alias("click_count")], size, slide).drop("window")
+    return sliding_counts(clicks, event_time_from_seconds("ts"), ["province"], size, slide, "click_count")
 
 
 def ad_click_blacklist(clicks: DataFrame, limit: int = CLICK_LIMIT) -> DataFrame:
@@ -59,8 +58,8 @@ def ad_clicks_filtered_by_province(clicks: DataFrame, limit: int = CLICK_LIMIT,
     """Clicks per sliding window and province after capping each user's clicks on an ad
     at ``limit`` per day."""
     kept = capped_clicks(clicks, limit)
-    return windowed_agg(kept, event_time_from_seconds("ts"), ["province"],
-                        [F.sum("kept").alias("click_count")], size, slide).drop("window")
+    return sliding_counts(kept, event_time_from_seconds("ts"), ["province"], size, slide, "click_count",
+                          weight="kept")
 
 
 def ad_unique_users_approx(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:

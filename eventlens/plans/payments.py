@@ -75,31 +75,43 @@ def receipts(receipt_log: DataFrame) -> DataFrame:
     return receipt_log.select("tx_id", "channel", F.col("ts").alias("receipt_ts")).distinct()
 
 
-def _match_condition(p: DataFrame, r: DataFrame, wait_s: int):
-    return (p["tx_id"] == r["tx_id"]) & (F.abs(p["pay_ts"] - r["receipt_ts"]) <= wait_s)
+def _band_keys(keep: DataFrame, keep_ts: str, other: DataFrame, other_ts: str, wait_s: int):
+    """Keys for a band join on (tx_id, time bucket of ``wait_s`` seconds).
+
+    Rows of ``keep`` are keyed by their own bucket; rows of ``other`` are copied
+    into their own and the two neighbouring buckets.  Any pair at most ``wait_s``
+    apart then shares exactly one key, so the equi-join finds each matching pair
+    once, an anti-join from ``keep`` is exact, and events of one tx_id that are
+    far apart in time are never compared.
+    """
+    k = keep.withColumn("_b", F.floor(F.col(keep_ts) / wait_s))
+    bucket = F.floor(F.col(other_ts) / wait_s)
+    o = other.withColumn("_b", F.explode(F.sequence(bucket - 1, bucket + 1)))
+    cond = ((k["tx_id"] == o["tx_id"]) & (k["_b"] == o["_b"])
+            & (F.abs(k[keep_ts] - o[other_ts]) <= wait_s))
+    return k, o, cond
 
 
 def receipt_match(order_log: DataFrame, receipt_log: DataFrame, wait_s: int = RECEIPT_WAIT_S) -> DataFrame:
     """Every (payment, receipt) pair with equal tx_id and times at most ``wait_s`` apart.
 
-    An equi-join on tx_id (a sort-merge join, split by adaptive execution if one
-    id is hot) with the time condition applied to each candidate pair.
+    A band join: equi-join on (tx_id, time bucket), then the exact time condition
+    on each candidate pair.
     """
-    p, r = payments(order_log).alias("p"), receipts(receipt_log).alias("r")
-    return p.join(r, _match_condition(p, r, wait_s)).select(
-        F.col("p.tx_id").alias("tx_id"), "p.order_id", "p.pay_ts", "r.channel", "r.receipt_ts")
+    p, r, cond = _band_keys(payments(order_log), "pay_ts", receipts(receipt_log), "receipt_ts", wait_s)
+    return p.join(r, cond).select(p["tx_id"], p["order_id"], p["pay_ts"], r["channel"], r["receipt_ts"])
 
 
 def unmatched_pays(order_log: DataFrame, receipt_log: DataFrame, wait_s: int = RECEIPT_WAIT_S) -> DataFrame:
     """Payments without a receipt within ``wait_s``: order_id, tx_id, pay_ts."""
-    p, r = payments(order_log), receipts(receipt_log)
-    return p.join(r, _match_condition(p, r, wait_s), "left_anti").select("order_id", "tx_id", "pay_ts")
+    p, r, cond = _band_keys(payments(order_log), "pay_ts", receipts(receipt_log), "receipt_ts", wait_s)
+    return p.join(r, cond, "left_anti").select("order_id", "tx_id", "pay_ts")
 
 
 def unmatched_receipts(order_log: DataFrame, receipt_log: DataFrame, wait_s: int = RECEIPT_WAIT_S) -> DataFrame:
     """Receipts without a payment within ``wait_s``: tx_id, channel, receipt_ts."""
-    p, r = payments(order_log), receipts(receipt_log)
-    return r.join(p, _match_condition(p, r, wait_s), "left_anti").select("tx_id", "channel", "receipt_ts")
+    r, p, cond = _band_keys(receipts(receipt_log), "receipt_ts", payments(order_log), "pay_ts", wait_s)
+    return r.join(p, cond, "left_anti").select("tx_id", "channel", "receipt_ts")
 
 
 def payment_channel_daily(receipt_log: DataFrame) -> DataFrame:

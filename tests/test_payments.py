@@ -47,3 +47,17 @@ def test_settlement_edges(spark):
     late = {r.order_id: r.first_pay_ts for r in P.order_pay_timeout(log).collect()}
     assert paid == {1: (1000, "a"), 5: (90, None)}
     assert late == {2: 1001, 3: None}
+
+
+def test_band_join_edges(spark):
+    log = [(1, "pay", "a", 599), (2, "pay", "b", 1000), (3, "pay", "c", 0)]
+    log += [(10 + i, "pay", "hot", i * 10_000) for i in range(20)]          # one tx id, far-apart events
+    receipts = [("a", "card", 899), ("b", "wallet", 1301), ("c", None, -300)]
+    receipts += [("hot", "card", i * 10_000 + 5) for i in range(20)]
+    ol = spark.createDataFrame(log, "order_id bigint, event_type string, tx_id string, ts bigint")
+    rl = spark.createDataFrame(receipts, "tx_id string, channel string, ts bigint")
+    matched = sorted((r.tx_id, r.pay_ts, r.receipt_ts) for r in P.receipt_match(ol, rl).collect())
+    assert [m for m in matched if m[0] != "hot"] == [("a", 599, 899), ("c", 0, -300)]
+    assert len([m for m in matched if m[0] == "hot"]) == 20
+    assert [(r.tx_id, r.pay_ts) for r in P.unmatched_pays(ol, rl).collect()] == [("b", 1000)]
+    assert [(r.tx_id, r.receipt_ts) for r in P.unmatched_receipts(ol, rl).collect()] == [("b", 1301)]

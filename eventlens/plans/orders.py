@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.json import order_json
@@ -31,11 +31,35 @@ SPEND_SLIDE = "20 seconds"
 RANKED_COLUMNS = ["window_end_ms", "user_id", "total_price", "item_id", "city", "first_ts_ms", "rnk"]
 
 
-def _first_order(time_col: Column) -> Column:
-    """The group's first order by (time, partition, offset) with its item, city and timestamp."""
-    return F.min(F.struct(time_col.alias("t"), F.col("msg_partition").alias("p"),
-                          F.col("msg_offset").alias("o"), F.col("item_id").alias("item_id"),
-                          F.col("city").alias("city"), F.col("ts_ms").alias("ts_ms")))
+def _window_totals(orders: DataFrame, size: str, slide: str, by_arrival: bool) -> DataFrame:
+    """Per sliding window and user: total_price, order_count and ``_first_at``, the
+    earliest order time (event time, or arrival time when ``by_arrival``).
+
+    Only fixed-width values are aggregated, so this runs as a hash aggregate.
+    """
+    time_col = F.col("msg_time") if by_arrival else event_time_from_millis("ts_ms")
+    first_key = "msg_time" if by_arrival else "ts_ms"
+    return windowed_agg(orders, time_col, ["user_id"],
+                        [F.sum("price").alias("total_price"), F.count(F.lit(1)).alias("order_count"),
+                         F.min(first_key).alias("_first_at")], size, slide).drop("window")
+
+
+def _first_orders(orders: DataFrame, by_arrival: bool) -> DataFrame:
+    """One row per (user, order time): the order there with the smallest (partition, offset).
+
+    A window's first order of a user always sits at that user's earliest time in
+    the window, so joining window totals to this table on (user, ``_first_at``)
+    yields the first order's details.
+    """
+    first_key = "msg_time" if by_arrival else "ts_ms"
+    return orders.groupBy("user_id", F.col(first_key).alias("_first_at")).agg(
+        F.min(F.struct("msg_partition", "msg_offset", "item_id", "city", "ts_ms")).alias("_first"))
+
+
+def _with_first_order(totals: DataFrame, orders: DataFrame, by_arrival: bool) -> DataFrame:
+    return (totals.join(_first_orders(orders, by_arrival), ["user_id", "_first_at"])
+            .withColumn("item_id", F.col("_first.item_id")).withColumn("city", F.col("_first.city"))
+            .withColumn("first_ts_ms", F.col("_first.ts_ms")))
 
 
 def spend_per_user_window(orders: DataFrame, size: str = SPEND_WINDOW, slide: str = SPEND_SLIDE,
@@ -43,15 +67,9 @@ def spend_per_user_window(orders: DataFrame, size: str = SPEND_WINDOW, slide: st
     """Per sliding window and user: total_price, order_count and the first order's
     item_id, city and first_ts_ms.  ``by_arrival`` windows on ``msg_time`` instead of
     the order's own timestamp (and then also picks the first order by arrival)."""
-    time_col = F.col("msg_time") if by_arrival else event_time_from_millis("ts_ms")
-    first_key = F.col("msg_time") if by_arrival else F.col("ts_ms")
-    per = windowed_agg(orders, time_col, ["user_id"],
-                       [F.sum("price").alias("total_price"),
-                        F.count(F.lit(1)).alias("order_count"),
-                        _first_order(first_key).alias("_first")], size, slide)
-    return per.select("window_end_ms", "user_id", "total_price", "order_count",
-                      F.col("_first.item_id").alias("item_id"), F.col("_first.city").alias("city"),
-                      F.col("_first.ts_ms").alias("first_ts_ms"))
+    totals = _window_totals(orders, size, slide, by_arrival)
+    return _with_first_order(totals, orders, by_arrival).select(
+        "window_end_ms", "user_id", "total_price", "order_count", "item_id", "city", "first_ts_ms")
 
 
 def rank_spenders(spend: DataFrame, n: int = 10, ascending: bool = False) -> DataFrame:
@@ -67,24 +85,13 @@ def top_spenders(orders: DataFrame, n: int = 10, size: str = SPEND_WINDOW,
     """Per sliding window the ``n`` users with the largest (or, ``ascending``, smallest)
     total_price, ties to the smaller user_id, with their first order's details.
 
-    Ranking needs only totals, so the windowed aggregate keeps fixed-width values
-    (sum and earliest time) and runs as a hash aggregate.  A window's first order
-    of a user always sits at that user's earliest time in the window, so the
-    details are looked up for the ranked rows only, from one row per
-    (user, time) holding the order with the smallest (partition, offset) there.
+    Ranking needs only the totals, so the first order is looked up for the ranked
+    rows alone.
     """
-    time_col = F.col("msg_time") if by_arrival else event_time_from_millis("ts_ms")
-    first_key = "msg_time" if by_arrival else "ts_ms"
-    totals = windowed_agg(orders, time_col, ["user_id"],
-                          [F.sum("price").alias("total_price"), F.min(first_key).alias("_first_at")],
-                          size, slide).drop("window")
+    totals = _window_totals(orders, size, slide, by_arrival)
     order = F.asc("total_price") if ascending else F.desc("total_price")
     ranked = top_n(totals, ["window_end_ms"], [order, F.asc("user_id")], n)
-    firsts = orders.groupBy("user_id", F.col(first_key).alias("_first_at")).agg(
-        F.min(F.struct("msg_partition", "msg_offset", "item_id", "city", "ts_ms")).alias("_first"))
-    return (ranked.join(firsts, ["user_id", "_first_at"])
-            .select("window_end_ms", "user_id", "total_price", F.col("_first.item_id").alias("item_id"),
-                    F.col("_first.city").alias("city"), F.col("_first.ts_ms").alias("first_ts_ms"), "rnk"))
+    return _with_first_order(ranked, orders, by_arrival).select(*RANKED_COLUMNS)
 
 
 def leaderboard_entries(ranked: DataFrame, prefix: str = "TOPN:") -> DataFrame:

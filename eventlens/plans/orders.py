@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.json import order_json
-from eventlens.functions.time import (event_time_from_millis, utc_day_from_millis,
-                                      window_end_ms)
+from eventlens.functions.time import event_time_from_millis, utc_day_from_millis
 from eventlens.operators.lateness import late_rows
 from eventlens.operators.topn import top_n
 from eventlens.operators.windows import windowed_agg

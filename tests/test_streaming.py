@@ -1,10 +1,8 @@
-import datetime as dt
 import json
 import os
 import tempfile
 import time
 
-import pytest
 from pyspark.sql import functions as F
 
 from eventlens.plans import behavior as B

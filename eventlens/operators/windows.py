@@ -1,12 +1,18 @@
 """Event-time windows and windowed aggregation.
 
-Windows are epoch-aligned and half-open, ``[start, end)``; a sliding window of
-size S and slide D puts each row in S/D windows.  ``F.window`` expands a row into
-its windows JVM-side (an ``Expand`` node), the aggregation then runs as a partial
-aggregate before the shuffle and a final one after it, so a hot key costs one row
-per task and window rather than one per event.  The same code serves batch and
-streaming input: on a stream the ``window`` struct carries the watermark and
-state is evicted when the watermark passes a window's end.
+Windows are epoch-aligned and half-open, ``[start, end)``, and are named by
+their exclusive end in epoch milliseconds (``window_end_ms``).  A sliding window
+of size S and slide D puts each row in S/D windows.
+
+Batch input uses exact BIGINT arithmetic on epoch milliseconds: a row at ``ms``
+lies in the slide-long pane ending at ``ms - pmod(ms, D) + D`` and in the S/D
+windows ending there and at the following pane ends, enumerated with
+``explode(sequence(...))``.  Grouping on a BIGINT end is cheaper than on a
+window struct, and the aggregation runs partial-then-final, so a hot key costs
+one row per task and window rather than one per event.
+
+Streaming input uses ``F.window``: its struct carries the watermark, which is
+what lets the state store evict a window once the watermark passes its end.
 """
 
 from __future__ import annotations
@@ -18,13 +24,43 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import window_end_ms
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
 
-def with_window(df: DataFrame, time_col: str | Column, size: str, slide: str | None = None,
-                name: str = "window") -> DataFrame:
-    """Attach the ``window`` struct(s) a row falls in; sliding windows multiply rows."""
-    tcol = F.col(time_col) if isinstance(time_col, str) else time_col
-    w = F.window(tcol, size, slide) if slide and slide != size else F.window(tcol, size)
-    return df.withColumn(name, w)
+
+def duration_seconds(duration: str) -> int | None:
+    """Seconds in a simple duration such as ``"5 minutes"`` or ``"600 seconds"`` (None if not simple)."""
+    parts = duration.strip().split()
+    if len(parts) != 2 or not parts[0].isdigit():
+        return None
+    unit = parts[1].lower().rstrip("s")
+    return int(parts[0]) * _UNIT_SECONDS[unit] if unit in _UNIT_SECONDS else None
+
+
+def _as_col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def pane_end_ms(time_col: str | Column, slide_ms: int) -> Column:
+    """Exclusive end (epoch ms) of the ``slide_ms``-long epoch-aligned pane holding a TIMESTAMP."""
+    ms = F.unix_millis(_as_col(time_col))
+    return ms - F.pmod(ms, F.lit(slide_ms)) + F.lit(slide_ms)
+
+
+def window_ends_ms(time_col: str | Column, size_ms: int, slide_ms: int) -> Column:
+    """ARRAY of the ends (epoch ms) of every sliding window holding a TIMESTAMP."""
+    first = pane_end_ms(time_col, slide_ms)
+    return F.sequence(first, first + F.lit(size_ms - slide_ms), F.lit(slide_ms))
+
+
+def _integer_windows(df: DataFrame, size: str, slide: str | None) -> tuple[int, int] | None:
+    """(size_ms, slide_ms) when the batch integer form applies, else None."""
+    if df.isStreaming:
+        return None
+    size_s = duration_seconds(size)
+    slide_s = duration_seconds(slide) if slide else size_s
+    if not size_s or not slide_s or size_s % slide_s:
+        return None
+    return size_s * 1000, slide_s * 1000
 
 
 def windowed_agg(df: DataFrame, time_col: str | Column, keys: Sequence[str | Column],
@@ -32,32 +68,25 @@ def windowed_agg(df: DataFrame, time_col: str | Column, keys: Sequence[str | Col
     """Aggregate per (window, keys); the result leads with ``window_end_ms`` (exclusive end, ms).
 
     ``time_col`` must be a TIMESTAMP column (use ``event_time_from_seconds`` /
-    ``event_time_from_millis`` on epoch numbers).  The ``window`` struct is kept
-    as the last column so streaming callers can still read its watermark.
+    ``event_time_from_millis`` on epoch numbers).  On a stream, or for windows
+    whose slide does not divide their size, the result also carries the
+    ``window`` struct as its last column.
     """
-    tcol = F.col(time_col) if isinstance(time_col, str) else time_col
+    tcol = _as_col(time_col)
+    sizes = _integer_windows(df, size, slide)
+    if sizes is not None:
+        size_ms, slide_ms = sizes
+        if size_ms == slide_ms:
+            end = pane_end_ms(tcol, size_ms).alias("window_end_ms")
+            return df.groupBy(end, *keys).agg(*aggs)
+        expanded = df.withColumn("window_end_ms", F.explode(window_ends_ms(tcol, size_ms, slide_ms)))
+        return expanded.groupBy("window_end_ms", *keys).agg(*aggs)
     w = F.window(tcol, size, slide) if slide and slide != size else F.window(tcol, size)
     grouped = df.groupBy(w.alias("window"), *keys).agg(*aggs)
     rest = [c for c in grouped.columns if c != "window"]
     return grouped.select(window_end_ms("window").alias("window_end_ms"), *rest, "window")
 
 
-def drop_window(df: DataFrame) -> DataFrame:
-    return df.drop("window")
-
-
-_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
-
-
-def duration_seconds(duration: str) -> int | None:
-    """Seconds in a simple duration such as ``"5 minutes"`` or ``"600 seconds"`` (None if not simple)."""
-    parts = duration.strip().split()
-    if len(parts) != 2 or not parts[0].isdigit():
-        return None
-    unit = parts[1].lower().rstrip("s")
-    return int(parts[0]) * _UNIT_SECONDS[unit] if unit in _UNIT_SECONDS else None
-
-
 def sliding_counts(df: DataFrame, time_col: str | Column, keys: Sequence[str], size: str, slide: str,
                    name: str = "count", weight: str | None = None) -> DataFrame:
     """Rows (or sums of ``weight``) per sliding window and keys: ``window_end_ms, *keys, name``.
@@ -69,13 +98,14 @@ def sliding_counts(df: DataFrame, time_col: str | Column, keys: Sequence[str], s
     so a key with many events per pane costs one row per pane and task.
     Otherwise the windows are expanded directly from the rows.
     """
-    tcol = F.col(time_col) if isinstance(time_col, str) else time_col
+    tcol = _as_col(time_col)
     value = F.lit(1).cast("bigint") if weight is None else F.col(weight)
-    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
-    if not size_s or not slide_s or size_s % slide_s:
+    sizes = _integer_windows(df, size, slide)
+    if sizes is None:
         return windowed_agg(df, tcol, list(keys), [F.sum(value).alias(name)], size, slide).drop("window")
-    panes = (df.groupBy(F.window(tcol, slide).alias("pane"), *keys)
+    size_ms, slide_ms = sizes
+    panes = (df.groupBy(pane_end_ms(tcol, slide_ms).alias("_pane_end"), *keys)
              .agg(F.sum(value).alias("_pane_total")))
-    return (panes.groupBy(F.window(F.col("pane.start"), size, slide).alias("window"), *keys)
-            .agg(F.sum("_pane_total").alias(name))
-            .select(window_end_ms("window").alias("window_end_ms"), *keys, name))
+    ends = F.sequence(F.col("_pane_end"), F.col("_pane_end") + F.lit(size_ms - slide_ms), F.lit(slide_ms))
+    return (panes.withColumn("window_end_ms", F.explode(ends))
+            .groupBy("window_end_ms", *keys).agg(F.sum("_pane_total").alias(name)))

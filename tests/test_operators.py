@@ -26,7 +26,11 @@ def test_pane_counts_equal_direct_expansion(spark, size, slide):
     def rows_of(frame):
         return sorted(((r[0], -1 if r[1] is None else r[1], r[2]) for r in frame.collect()))
     got = rows_of(sliding_counts(df, "t", ["k"], size, slide, "n"))
-    want = rows_of(windowed_agg(df, "t", ["k"], [F.count(F.lit(1)).alias("n")], size, slide).drop("window"))
+    by_struct = (df.groupBy(F.window("t", size, slide).alias("w"), "k").agg(F.count(F.lit(1)).alias("n"))
+                 .select(F.unix_millis("w.end").alias("window_end_ms"), "k", "n"))
+    want = rows_of(by_struct)
+    assert rows_of(windowed_agg(df, "t", ["k"], [F.count(F.lit(1)).alias("n")], size, slide)
+                   .select("window_end_ms", "k", "n")) == want
     assert got == want
 
 

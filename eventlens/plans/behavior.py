@@ -17,6 +17,7 @@ from eventlens.functions.time import event_time_from_seconds, utc_day_from_secon
 from eventlens.operators.lateness import late_rows
 from eventlens.operators.topn import top_n
 from eventlens.operators.windows import sliding_counts, windowed_agg
+from eventlens.sinks.keyvalue import write_key_values
 from eventlens.sources.tables import read_table
 
 VIEW = "pv"
@@ -163,6 +164,12 @@ def latest_item_per_user(behaviors: DataFrame) -> DataFrame:
                          F.col("item_id").cast("string").alias("value"))
 
 
+def export_latest_items(behaviors: DataFrame, client_factory) -> None:
+    """Publish user -> latest item pairs to a key-value store (``SET``; one write per key,
+    so the newest value wins and a rerun writes the same values)."""
+    write_key_values(latest_item_per_user(behaviors), client_factory)
+
+
 def late_behavior_rows(behaviors: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Rows whose ``ts`` is below the greatest ``ts`` of rows received strictly earlier.
 

@@ -23,6 +23,7 @@ from eventlens.operators.topn import top_n
 from eventlens.operators.windows import windowed_agg
 from eventlens.sources.orders import (MESSAGE_KEY, classify_orders, distinct_messages,
                                       rejected_orders, valid_orders)
+from eventlens.sinks.topics import write_topic
 from eventlens.sources.tables import read_table
 
 SPEND_WINDOW = "600 seconds"
@@ -156,6 +157,13 @@ def canonical_order_messages(orders: DataFrame) -> DataFrame:
     return orders.select("msg_partition", "msg_offset", value.alias("value"))
 
 
+def publish_orders(orders: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Write each valid order to ``topic`` as canonical JSON, keyed by nothing (at least once);
+    its source partition and offset travel as headers so readers can drop repeats."""
+    write_topic(canonical_order_messages(orders), bootstrap_servers, topic, value="value",
+                headers=["msg_partition", "msg_offset"])
+
+
 def dedup_order_messages(messages: DataFrame) -> DataFrame:
     """One row per distinct non-null order message text with its earliest copy
     (by msg_time, msg_partition, msg_offset) and the number of copies."""

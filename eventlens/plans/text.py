@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import line_tokens
 from eventlens.operators.topn import top_n
 from eventlens.operators.windows import windowed_agg
+from eventlens.sinks.topics import write_topic
 from eventlens.sources.tables import read_table
 
 
@@ -61,6 +62,13 @@ def line_messages(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", F.col("received_at").alias("event_time"), "value")
 
 
+def publish_lines(lines: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Write every line to ``topic`` as an unkeyed UTF-8 message with file_name, line_no and
+    event_time headers (at least once)."""
+    write_topic(line_messages(lines), bootstrap_servers, topic, value="value",
+                headers=["file_name", "line_no", "event_time"])
+
+
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "text_lines")
 

@@ -17,12 +17,13 @@ dropped with de-duplication state that the watermark on ``msg_time`` expires.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.sinks.tables import BATCH_COLUMN, read_batches, write_batch
 from eventlens.sources.behavior_lines import parse_lines, rejected_lines, valid_behaviors
+from eventlens.sources.files import number_lines, stream_line_files
 from eventlens.sources.orders import MESSAGE_KEY
 from eventlens.streaming.runner import start_batches, start_to_files
 
@@ -33,25 +34,43 @@ FILES_SCHEMA = "file_name string"
 MESSAGES_SCHEMA = "topic string, msg_partition int, msg_offset bigint, msg_time timestamp, value string"
 
 
+def _ingest_batch(lines: DataFrame, batch_id: int, typed_out: str, rejects_out: str, files_out: str) -> None:
+    """Validate one batch of ``(file_name, line_no, value)`` rows, skipping files ingested before."""
+    spark = lines.sparkSession
+    seen = (read_batches(spark, files_out, FILES_SCHEMA, keep_batch=True)
+            .filter(F.col(BATCH_COLUMN) < batch_id).select("file_name"))
+    fresh = lines.join(seen, "file_name", "left_anti")
+    parsed = parse_lines(fresh).persist()
+    write_batch(valid_behaviors(parsed), typed_out, batch_id)
+    write_batch(rejected_lines(parsed), rejects_out, batch_id)
+    write_batch(parsed.select("file_name").distinct(), files_out, batch_id)
+    parsed.unpersist()
+
+
 def ingest_behaviors_stream(lines: DataFrame, typed_out: str, rejects_out: str, files_out: str,
                             checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Validate arriving ``(file_name, line_no, value)`` rows into ``typed_out`` and ``rejects_out``;
     ``files_out`` records which files each batch ingested."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = (read_batches(spark, files_out, FILES_SCHEMA, keep_batch=True)
-                .filter(F.col(BATCH_COLUMN) < batch_id).select("file_name"))
-        fresh = batch.join(seen, "file_name", "left_anti")
-        parsed = parse_lines(fresh).persist()
-        write_batch(valid_behaviors(parsed), typed_out, batch_id)
-        write_batch(rejected_lines(parsed), rejects_out, batch_id)
-        write_batch(parsed.select("file_name").distinct(), files_out, batch_id)
-        parsed.unpersist()
+        _ingest_batch(batch, batch_id, typed_out, rejects_out, files_out)
 
     return start_batches(lines, handle, checkpoint, trigger=trigger)
 
 
+def ingest_behavior_files_stream(spark: SparkSession, landing: str, typed_out: str, rejects_out: str,
+                                 files_out: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                                 trigger: dict | None = None) -> StreamingQuery:
+    """The same ingest straight from raw CSV files arriving under ``landing``; lines are
+    numbered per file inside each micro-batch (a file always arrives whole)."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _ingest_batch(number_lines(batch, landing), batch_id, typed_out, rejects_out, files_out)
+
+    return start_batches(stream_line_files(spark, landing, max_files_per_trigger), handle, checkpoint,
+                         trigger=trigger)
+
+
 def ingest_topic(messages: DataFrame, output: str, checkpoint: str, copy_window: str = "10 minutes",
                  trigger: dict | None = None) -> StreamingQuery:
     """Land every distinct message unchanged; ``copy_window`` bounds how far apart (in append

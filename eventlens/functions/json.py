@@ -1,6 +1,6 @@
 """Canonical JSON rendering of orders.
 
-The wire format keeps the original member names and their sorted order:
+The wire format keeps the order topic's member names in sorted order:
 ``citeName`` (city), ``itemId``, ``price``, ``timeStamp`` (epoch ms) and
 ``userId``.  ``to_json`` omits null members and writes non-ASCII text as is.
 """

@@ -1,4 +1,4 @@
-"""Tokenising text lines the way the original socket word count does.
+"""Tokenising text lines for the word counts.
 
 A line is split on the single space character U+0020 only; tabs, ideographic
 spaces and punctuation stay inside tokens and nothing is case-folded.  Trailing

@@ -1,5 +1,5 @@
 """Jobs over raw behaviour CSV lines (``behavior_lines``): ingest, quarantine, and the
-original hot-items job end to end from the raw log."""
+hot-items ranking end to end from the raw log."""
 
 from __future__ import annotations
 

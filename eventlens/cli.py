@@ -33,6 +33,7 @@ JOBS: dict[str, Job] = {
     "unique_visitors_approx": behavior.unique_visitors_approx_job,
     "behavior_mix_per_hour": behavior.behavior_mix_per_hour_job,
     "item_conversion": behavior.item_conversion_job,
+    "category_conversion": behavior.category_conversion_job,
     "user_daily_activity": behavior.user_daily_activity_job,
     "top_buyers_per_day": behavior.top_buyers_per_day_job,
     "dedup_behaviors": behavior.dedup_behaviors_job,

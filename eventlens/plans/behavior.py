@@ -133,6 +133,23 @@ def item_conversion(behaviors: DataFrame) -> DataFrame:
     return daily.withColumn("buy_rate", rate.cast("double"))
 
 
+def category_conversion(behaviors: DataFrame) -> DataFrame:
+    """Daily per-category funnel: pv, cart, fav and buy counts and buy_count / pv_count.
+
+    Rows without a category are left out; like ``item_conversion`` only the four
+    exact behaviour spellings count.
+    """
+    b = F.col("behavior")
+    daily = (behaviors.filter(b.isin(*FUNNEL) & F.col("category_id").isNotNull())
+             .groupBy(utc_day_from_seconds("ts").alias("day"), "category_id")
+             .agg(F.count_if(b == "pv").alias("pv_count"),
+                  F.count_if(b == "cart").alias("cart_count"),
+                  F.count_if(b == "fav").alias("fav_count"),
+                  F.count_if(b == "buy").alias("buy_count")))
+    rate = F.when(F.col("pv_count") > 0, F.col("buy_count") / F.col("pv_count"))
+    return daily.withColumn("buy_rate", rate.cast("double"))
+
+
 def user_daily_activity(behaviors: DataFrame) -> DataFrame:
     """Per user and UTC day: actions, distinct items, first and last event time."""
     return (behaviors.groupBy(utc_day_from_seconds("ts").alias("day"), "user_id")
@@ -223,6 +240,10 @@ def item_conversion_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_conversion(_behaviors(spark, base_dir))
 
 
+def category_conversion_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return category_conversion(_behaviors(spark, base_dir))
+
+
 def user_daily_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return user_daily_activity(_behaviors(spark, base_dir))
 

@@ -84,6 +84,19 @@ SELECT DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS day, item_id,
 FROM user_behavior WHERE behavior IN ('pv', 'cart', 'fav', 'buy') GROUP BY 1, 2
 """
 
+CATEGORY_CONVERSION_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS day, category_id,
+       count(*) FILTER (WHERE behavior = 'pv') AS pv_count,
+       count(*) FILTER (WHERE behavior = 'cart') AS cart_count,
+       count(*) FILTER (WHERE behavior = 'fav') AS fav_count,
+       count(*) FILTER (WHERE behavior = 'buy') AS buy_count,
+       CASE WHEN count(*) FILTER (WHERE behavior = 'pv') = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE behavior = 'buy') / count(*) FILTER (WHERE behavior = 'pv') END
+         AS buy_rate
+FROM user_behavior
+WHERE behavior IN ('pv', 'cart', 'fav', 'buy') AND category_id IS NOT NULL GROUP BY 1, 2
+"""
+
 USER_DAILY_ACTIVITY_SQL = """
 SELECT DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS day, user_id,
        count(*) AS event_count, count(DISTINCT item_id) AS distinct_items,

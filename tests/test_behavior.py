@@ -14,6 +14,7 @@ CASES = [
     (B.unique_visitors_per_hour_job, S.UNIQUE_VISITORS_PER_HOUR_SQL),
     (B.behavior_mix_per_hour_job, S.BEHAVIOR_MIX_PER_HOUR_SQL),
     (B.item_conversion_job, S.ITEM_CONVERSION_SQL),
+    (B.category_conversion_job, S.CATEGORY_CONVERSION_SQL),
     (B.user_daily_activity_job, S.USER_DAILY_ACTIVITY_SQL),
     (B.top_buyers_per_day_job, S.TOP_BUYERS_PER_DAY_SQL),
     (B.dedup_behaviors_job, S.DEDUP_BEHAVIORS_SQL),

@@ -13,10 +13,16 @@ redis-py's; ``redis_client_factory`` builds one for a real server.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Partition writers run in Python workers; pickling this module by value means
+# the workers do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHUNK = 500
 
 

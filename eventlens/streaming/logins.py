@@ -16,8 +16,10 @@ pair with it.  Events arriving after their position was settled are dropped.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from eventlens.functions.time import event_time_from_seconds
 from eventlens.streaming.runner import start_to_files
 
+# The state function runs in Python workers; pickling this module by value means
+# the workers do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ALERT_SCHEMA = ("user_id bigint, first_fail_ts bigint, second_fail_ts bigint, first_ip string, "
                 "second_ip string")
 STATE_SCHEMA = "pending string, last string"

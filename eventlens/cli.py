@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "user_daily_activity": behavior.user_daily_activity_job,
     "top_buyers_per_day": behavior.top_buyers_per_day_job,
     "dedup_behaviors": behavior.dedup_behaviors_job,
+    "user_sessions": behavior.user_sessions_job,
     "late_rows_report": behavior.late_rows_report_job,
     "category_unique_users_approx": behavior.category_unique_users_approx_job,
     "export_key_values": behavior.export_key_values_job,

@@ -10,7 +10,7 @@ count like any other in the batch jobs; the streaming versions live in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import event_time_from_seconds, utc_day_from_seconds
@@ -168,6 +168,38 @@ def top_buyers_per_day(behaviors: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("day", "user_id", "buy_count", "rnk")
 
 
+def user_sessions(behaviors: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """Per user, activity sessions: a new session starts when an event comes more than
+    ``gap_s`` seconds after the user's previous event (any behaviour).
+
+    Columns: user_id, session_start, session_end, duration_s, event_count, pv_count, buy_count.
+
+    Events are first folded into one row per (user, slot of ``gap_s`` seconds)
+    holding the slot's first and last time and counts.  Events within one slot
+    are less than ``gap_s`` apart, so no session break falls inside a slot, and
+    sessionising the slot rows (a break where a slot starts more than ``gap_s``
+    after the previous slot ends) gives exactly the sessions of the events.  A
+    user then has at most one row per ``gap_s`` of time, however many events it
+    has, so the per-user ordering runs over a bounded number of rows.
+    """
+    b = F.col("behavior")
+    slots = (behaviors.groupBy("user_id", F.floor(F.col("ts") / gap_s).alias("_slot"))
+             .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+                  F.count(F.lit(1)).alias("_n"), F.count_if(b == "pv").alias("_pv"),
+                  F.count_if(b == "buy").alias("_buy")))
+    by_time = Window.partitionBy("user_id").orderBy("_slot")
+    starts = F.when(F.col("_first") - F.lag("_last").over(by_time) <= gap_s, 0).otherwise(1)
+    numbered = slots.withColumn("_session", F.sum(starts).over(
+        by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.groupBy("user_id", "_session")
+            .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+                 F.sum("_n").alias("event_count"), F.sum("_pv").alias("pv_count"),
+                 F.sum("_buy").alias("buy_count"))
+            .select("user_id", "session_start", "session_end",
+                    (F.col("session_end") - F.col("session_start")).alias("duration_s"),
+                    "event_count", "pv_count", "buy_count"))
+
+
 def dedup_behaviors(behaviors: DataFrame) -> DataFrame:
     """Exact repeated rows removed (nulls equal); copies collapse in the map-side partial aggregate."""
     return behaviors.distinct()
@@ -252,6 +284,10 @@ def top_buyers_per_day_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_buyers_per_day(_behaviors(spark, base_dir))
 
 
+def user_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return user_sessions(_behaviors(spark, base_dir))
+
+
 def dedup_behaviors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedup_behaviors(_behaviors(spark, base_dir))
 

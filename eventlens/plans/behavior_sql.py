@@ -114,6 +114,23 @@ SELECT day, user_id, buy_count,
 FROM counts QUALIFY rnk <= 10
 """
 
+USER_SESSIONS_SQL = """
+WITH t AS (SELECT DISTINCT user_id, ts FROM user_behavior),
+b AS (
+  SELECT user_id, ts,
+         CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) <= 1800 THEN 0 ELSE 1 END AS starts
+  FROM t
+), k AS (
+  SELECT user_id, ts, sum(starts) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session
+  FROM b
+)
+SELECT u.user_id, min(u.ts) AS session_start, max(u.ts) AS session_end, max(u.ts) - min(u.ts) AS duration_s,
+       count(*) AS event_count, count(*) FILTER (WHERE u.behavior = 'pv') AS pv_count,
+       count(*) FILTER (WHERE u.behavior = 'buy') AS buy_count
+FROM user_behavior u JOIN k ON u.user_id = k.user_id AND u.ts = k.ts
+GROUP BY u.user_id, k.session
+"""
+
 DEDUP_BEHAVIORS_SQL = """
 SELECT DISTINCT user_id, item_id, category_id, behavior, ts, received_at FROM user_behavior
 """

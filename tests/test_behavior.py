@@ -18,6 +18,7 @@ CASES = [
     (B.user_daily_activity_job, S.USER_DAILY_ACTIVITY_SQL),
     (B.top_buyers_per_day_job, S.TOP_BUYERS_PER_DAY_SQL),
     (B.dedup_behaviors_job, S.DEDUP_BEHAVIORS_SQL),
+    (B.user_sessions_job, S.USER_SESSIONS_SQL),
     (B.export_key_values_job, S.LATEST_ITEM_PER_USER_SQL),
     (B.late_rows_report_job, S.LATE_BEHAVIOR_ROWS_SQL),
 ]
@@ -96,3 +97,13 @@ def test_duplicates_do_not_move_estimates(spark, small_dir):
 def test_late_rows_law(spark, odd_dir):
     late = B.late_rows_report_job(spark, odd_dir)
     assert late.filter(F.col("lateness_s") <= 0).count() == 0
+
+
+def test_sessions_break_only_on_long_gaps(spark):
+    import datetime as dt
+    now = dt.datetime(2026, 3, 2)
+    rows = [(1, 1, 1, "pv", 0, now), (1, 2, 1, "buy", 1799, now), (1, 3, 1, "pv", 3599, now),   # chained
+            (1, 4, 1, "pv", 5400, now),                                                           # 1801 s later
+            (2, 5, None, None, 100, now), (2, 5, None, None, 100, now)]                           # repeated row
+    got = sorted(tuple(r) for r in B.user_sessions(_behaviors(spark, rows)).collect())
+    assert got == [(1, 0, 3599, 3599, 3, 2, 1), (1, 5400, 5400, 0, 1, 1, 0), (2, 100, 100, 0, 2, 0, 0)]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans import behavior, behavior_log, clicks, logins, orders, payments, text
 from eventlens.session import build_session
-from eventlens.sinks.tables import write_table
+from eventlens.sinks.tables import write_table, write_text
 from eventlens.sources import behavior_lines as lines_src
 from eventlens.sources import orders as orders_src
 from eventlens.sources.tables import read_table
@@ -98,8 +98,8 @@ def _ad_clicks_filtered(spark: SparkSession, base: str, out: str) -> None:
 
 
 def _hot_items_report(spark: SparkSession, base: str, out: str) -> None:
-    reports = behavior.hot_items_report_job(spark, base)
-    reports.orderBy("window_end_ms").select("report").write.mode("overwrite").text(f"{out}/hot_items_report")
+    write_text(behavior.hot_items_report_job(spark, base), "report", f"{out}/hot_items_report",
+               order_by=["window_end_ms"])
 
 
 COMPOSITE: dict[str, Callable[[SparkSession, str, str], None]] = {

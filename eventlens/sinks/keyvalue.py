@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Partition writers run in Python workers; pickling this module by value means
 # the workers do not need the package installed.
@@ -51,6 +52,16 @@ def _send(rows, client_factory, command):
         close()
 
 
+def last_write_wins(df: DataFrame, key: str, value: str, order: list[str]) -> DataFrame:
+    """One ``(key, value)`` row per key: the value of the row that comes last by ``order``.
+
+    Reducing before writing makes the outcome independent of the order in which
+    tasks reach the store; the partial aggregate keeps a hot key to one row per task.
+    """
+    latest = F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
+    return df.groupBy(key).agg(latest.getField("_v").alias(value)).select(key, value)
+
+
 def write_key_values(df: DataFrame, client_factory: Callable[[], object], key: str = "key",
                      value: str = "value") -> None:
     """``SET key value`` for every row."""

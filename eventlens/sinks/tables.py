@@ -28,6 +28,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def write_text(df: DataFrame, column: str, path: str, order_by: Sequence[str] = ()) -> None:
+    """Write one string column as text files, one value per line (e.g. printable reports)."""
+    out = df.orderBy(*order_by) if order_by else df
+    out.select(column).write.mode("overwrite").text(path)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch into ``path/batch_id=<id>``, replacing any earlier attempt."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")

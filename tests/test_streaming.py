@@ -197,3 +197,10 @@ def test_key_value_writes_are_idempotent(spark, small_dir):
     write_hash_entries(entries, lambda: RecordingStore(hashes), ttl_s=3600)
     assert _replay(hashes) == first
     assert sum(len(v) for v in first.values()) == entries.count()
+
+
+def test_last_write_wins(spark):
+    from eventlens.sinks.keyvalue import last_write_wins
+    df = spark.createDataFrame([("u1", "a", 1), ("u1", "b", 3), ("u1", "c", 2), ("u2", "z", 0)],
+                               "k string, v string, seq int")
+    assert sorted(tuple(r) for r in last_write_wins(df, "k", "v", ["seq"]).collect()) == [("u1", "b"), ("u2", "z")]

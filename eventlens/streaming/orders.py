@@ -100,3 +100,15 @@ def latest_order_per_user_stream(messages: DataFrame, output: str, checkpoint: s
         write_batch(batch, output, batch_id)
 
     return start_batches(table, upsert, checkpoint, mode="update", trigger=trigger)
+
+
+def start_top_spenders(messages: DataFrame, output: str, rejects_output: str, checkpoint_root: str,
+                       store: Callable[[], object] | None = None, ttl_s: int | None = None,
+                       trigger: dict | None = None) -> list[StreamingQuery]:
+    """The full live leaderboard: invalid messages to ``rejects_output`` and each closed
+    window's top 10 to ``output`` (and the store), each query with its own checkpoint
+    under ``checkpoint_root``.  Defaults to a 60 s trigger, so progress is committed every minute."""
+    t = trigger or {"processingTime": "60 seconds"}
+    root = checkpoint_root.rstrip("/")
+    return [order_rejects_stream(messages, rejects_output, f"{root}/rejects", trigger=t),
+            top_spenders_stream(messages, output, f"{root}/leaderboard", store=store, ttl_s=ttl_s, trigger=t)]

@@ -44,3 +44,10 @@ def wait(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuer
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators discarded as too late, over its recent progress
+    reports; a monitor for how much late data a stream leaves out."""
+    return sum(op.get("numRowsDroppedByWatermark", 0)
+               for p in query.recentProgress for op in p.get("stateOperators", []))

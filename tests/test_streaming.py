@@ -14,7 +14,7 @@ from eventlens.streaming import behavior as SB
 from eventlens.streaming import clicks as SC
 from eventlens.streaming import ingest as SI
 from eventlens.streaming import orders as SO
-from eventlens.streaming.runner import start_to_files, wait
+from eventlens.streaming.runner import rows_dropped_by_watermark, start_to_files, wait
 from eventlens.functions.time import window_end_ms
 from tests.support import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -38,9 +38,10 @@ def test_late_rows_count_only_in_open_windows(spark):
               .withColumn("et", F.timestamp_seconds("t")).withWatermark("et", "0 seconds")
               .groupBy(F.window("et", "20 seconds", "10 seconds").alias("window"), "k").count()
               .select("k", (window_end_ms("window") / 1000).cast("long").alias("end"), "count"))
-    wait(start_to_files(stream, f"{run}/out", f"{run}/ckpt"))
+    q = wait(start_to_files(stream, f"{run}/out", f"{run}/ckpt"))
     got = sorted(tuple(r) for r in spark.read.parquet(f"{run}/out").collect())
     assert got == [("a", 110, 1), ("a", 120, 1), ("a", 130, 2), ("a", 140, 2), ("part", 130, 1)]
+    assert rows_dropped_by_watermark(q) == 3    # "gone" in both of its windows, "part" in one
 
 
 def test_restart_resumes_state(spark):

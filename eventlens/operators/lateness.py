@@ -51,7 +51,8 @@ def arrival_high_water(df: DataFrame, arrival_col: str, event_col: str,
     probs = [i / parts for i in range(1, parts)]
     q = F.percentile_approx(_arrival_key(source, arrival_col), probs, 10 * parts)
     cuts = source.select(q.alias("q")).first()["q"] or []
-    splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
+    inner = sorted(set(c for c in cuts if c is not None)) or [0.0]   # at least one cut, even when empty
+    splits = [float("-inf")] + inner + [float("inf")]
     per_arrival = (df.groupBy(arrival_col).agg(F.max(event_col).alias("_arrival_max"))
                    .withColumn("_key", _arrival_key(df, arrival_col)))
     ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_part",

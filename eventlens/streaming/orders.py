@@ -4,7 +4,7 @@ Top spenders.  Orders are typed as they arrive; invalid messages go to a
 quarantine stream.  Event time is the order's timestamp with 5 s of allowed
 disorder.  Copies of a message (same partition, offset and timestamp) are
 dropped by de-duplication state the watermark expires.  Per 600 s window sliding
-by 20 s and user the stream keeps the running total, order count and first order;
+by 20 s and user the stream keeps the running total and the first order;
 when a window closes its rows are ranked in ``foreachBatch`` and written to the
 output table and, if a store is given, published as hash entries.
 
@@ -52,7 +52,7 @@ def order_rejects_stream(messages: DataFrame, output: str, checkpoint: str,
 
 def spend_state(messages: DataFrame, size: str = "600 seconds", slide: str = "20 seconds",
                 delay: str = "5 seconds") -> DataFrame:
-    """Streaming per-(window, user) totals, counts and first orders under a watermark."""
+    """Streaming per-(window, user) totals and first orders under a watermark."""
     orders = (classified_order_stream(messages).filter(F.col("reason").isNull())
               .withColumn("event_time", event_time_from_millis("ts_ms"))
               .withWatermark("event_time", delay)

@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.time import event_time_from_seconds, window_end_ms
 from eventlens.operators.topn import top_n
-from eventlens.sinks.tables import write_batch
+from eventlens.plans.behavior import hot_items_report
+from eventlens.sinks.tables import write_batch, write_text
 from eventlens.streaming.runner import start_batches, start_to_files
 
 HOT_ITEMS_SCHEMA = "window_end_ms bigint, item_id bigint, view_count bigint, rnk bigint"
@@ -47,15 +48,24 @@ def view_counts(behaviors: DataFrame, key: str, size: str, slide: str | None = N
 
 def hot_items_stream(behaviors: DataFrame, output: str, checkpoint: str, n: int = 5,
                      size: str = "1 hour", slide: str = "5 minutes", delay: str = "0 seconds",
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Each window's top ``n`` items, ranked once when the window closes, appended to ``output``."""
+                     report_output: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Each window's top ``n`` items, ranked once when the window closes, appended to ``output``.
+
+    With ``report_output``, each closed window's printable report block is also
+    written there as text, one folder per micro-batch.
+    """
     counts = view_counts(behaviors, "item_id", size, slide, delay)
 
     def rank(batch: DataFrame, batch_id: int) -> None:
         closed = (batch.filter(F.col("item_id").isNotNull())
                   .select(window_end_ms("window").alias("window_end_ms"), "item_id", "view_count"))
-        ranked = top_n(closed, ["window_end_ms"], [F.desc("view_count"), F.asc("item_id")], n)
-        write_batch(ranked.select("window_end_ms", "item_id", "view_count", "rnk"), output, batch_id)
+        ranked = (top_n(closed, ["window_end_ms"], [F.desc("view_count"), F.asc("item_id")], n)
+                  .select("window_end_ms", "item_id", "view_count", "rnk").persist())
+        write_batch(ranked, output, batch_id)
+        if report_output:
+            write_text(hot_items_report(ranked), "report", f"{report_output.rstrip('/')}/batch_id={batch_id}",
+                       order_by=["window_end_ms"])
+        ranked.unpersist()
 
     return start_batches(counts, rank, checkpoint, trigger=trigger)
 

@@ -86,8 +86,11 @@ def test_hot_items_stream_between_on_time_and_total(spark, small_dir):
     wait(q)
     for p in parts[2:]:
         _land(p, f"{run}/src")
-    wait(SB.hot_items_stream(read_table_stream(spark, f"{run}/src", "user_behavior", 1), f"{run}/out", f"{run}/ck"))
+    wait(SB.hot_items_stream(read_table_stream(spark, f"{run}/src", "user_behavior", 1), f"{run}/out", f"{run}/ck",
+                             report_output=f"{run}/reports"))
     got = read_batches(spark, f"{run}/out", SB.HOT_ITEMS_SCHEMA).collect()
+    reports = spark.read.option("wholetext", "false").text(f"{run}/reports").collect()
+    assert sum(1 for r in reports if r.value.startswith("窗口结束时间：")) > 0
     batch = {(r.window_end_ms, r.rnk): r for r in B.hot_items_job(spark, small_dir).collect()}
     max_ts = read_table(spark, small_dir, "user_behavior").agg(F.max("ts")).first()[0]
     keys = [(r.window_end_ms, r.rnk) for r in got]

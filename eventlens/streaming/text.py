@@ -19,9 +19,19 @@ WORD_COUNT_SCHEMA = "window_end_ms bigint, word string, word_count bigint"
 
 
 def windowed_word_count_stream(lines: DataFrame, output: str, checkpoint: str, size: str = "5 seconds",
-                               delay: str = "10 seconds", trigger: dict | None = None) -> StreamingQuery:
-    words = (lines.withWatermark("received_at", delay)
-             .select("received_at", F.explode(line_tokens("value")).alias("word")))
+                               delay: str = "10 seconds", arrival_col: str | None = "received_at",
+                               trigger: dict | None = None) -> StreamingQuery:
+    """Tokens per tumbling arrival window and word, each window appended once.
+
+    ``arrival_col`` names the stored arrival time; with ``None`` (a plain folder
+    of text files, say) each micro-batch's rows are stamped with the batch's
+    processing time, so windows follow the clock of the stream itself.
+    """
+    if arrival_col is None:
+        lines = lines.withColumn("received_at", F.current_timestamp())
+        arrival_col = "received_at"
+    words = (lines.withWatermark(arrival_col, delay)
+             .select(F.col(arrival_col).alias("received_at"), F.explode(line_tokens("value")).alias("word")))
     counts = (words.groupBy(F.window("received_at", size).alias("window"), "word")
               .agg(F.count(F.lit(1)).alias("word_count"))
               .select(window_end_ms("window").alias("window_end_ms"), "word", "word_count"))

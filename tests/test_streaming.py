@@ -208,3 +208,24 @@ def test_last_write_wins(spark):
     df = spark.createDataFrame([("u1", "a", 1), ("u1", "b", 3), ("u1", "c", 2), ("u2", "z", 0)],
                                "k string, v string, seq int")
     assert sorted(tuple(r) for r in last_write_wins(df, "k", "v", ["seq"]).collect()) == [("u1", "b"), ("u2", "z")]
+
+
+def test_word_count_stream_on_processing_time(spark):
+    from eventlens.streaming.text import WORD_COUNT_SCHEMA, windowed_word_count_stream
+    run = _run_dir()
+    os.makedirs(f"{run}/src")
+
+    def leg():
+        wait(windowed_word_count_stream(spark.readStream.text(f"{run}/src"), f"{run}/out", f"{run}/ck",
+                                        delay="0 seconds", arrival_col=None))
+
+    with open(f"{run}/src/a.txt", "w") as fh:
+        fh.write("a b a\n\n  \n")
+    leg()
+    time.sleep(6)                      # the clock passes the end of the first file's window
+    with open(f"{run}/src/b.txt", "w") as fh:
+        fh.write("c\n")
+    leg()
+    rows = spark.read.schema(WORD_COUNT_SCHEMA).parquet(f"{run}/out").collect()
+    first = min(r.window_end_ms for r in rows)
+    assert sorted((r.word, r.word_count) for r in rows if r.window_end_ms == first) == [("", 1), ("a", 2), ("b", 1)]

@@ -51,13 +51,17 @@ def order_rejects_stream(messages: DataFrame, output: str, checkpoint: str,
 
 
 def spend_state(messages: DataFrame, size: str = "600 seconds", slide: str = "20 seconds",
-                delay: str = "5 seconds") -> DataFrame:
-    """Streaming per-(window, user) totals and first orders under a watermark."""
+                delay: str = "5 seconds", by_arrival: bool = False) -> DataFrame:
+    """Streaming per-(window, user) totals and first orders under a watermark.
+
+    Windows follow the order's own timestamp, or with ``by_arrival`` the time the
+    message reached the topic (``msg_time``), which then also picks the first order.
+    """
     orders = (classified_order_stream(messages).filter(F.col("reason").isNull())
-              .withColumn("event_time", event_time_from_millis("ts_ms"))
+              .withColumn("event_time", F.col("msg_time") if by_arrival else event_time_from_millis("ts_ms"))
               .withWatermark("event_time", delay)
               .dropDuplicates(["msg_partition", "msg_offset", "event_time"]))
-    first = F.min(F.struct(F.col("ts_ms").alias("t"), F.col("msg_partition").alias("p"),
+    first = F.min(F.struct(F.col("event_time").alias("t"), F.col("msg_partition").alias("p"),
                            F.col("msg_offset").alias("o"), "item_id", "city", "ts_ms"))
     return (orders.groupBy(F.window("event_time", size, slide).alias("window"), "user_id")
             .agg(F.sum("price").alias("total_price"), first.alias("_first")))
@@ -66,9 +70,9 @@ def spend_state(messages: DataFrame, size: str = "600 seconds", slide: str = "20
 def top_spenders_stream(messages: DataFrame, output: str, checkpoint: str, n: int = 10,
                         size: str = "600 seconds", slide: str = "20 seconds", delay: str = "5 seconds",
                         store: Callable[[], object] | None = None, ttl_s: int | None = None,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        by_arrival: bool = False, trigger: dict | None = None) -> StreamingQuery:
     """Each window's top ``n`` spenders, ranked once when the window closes."""
-    state = spend_state(messages, size, slide, delay)
+    state = spend_state(messages, size, slide, delay, by_arrival)
 
     def rank(batch: DataFrame, batch_id: int) -> None:
         closed = batch.select(window_end_ms("window").alias("window_end_ms"), "user_id", "total_price",

@@ -229,3 +229,15 @@ def test_word_count_stream_on_processing_time(spark):
     rows = spark.read.schema(WORD_COUNT_SCHEMA).parquet(f"{run}/out").collect()
     first = min(r.window_end_ms for r in rows)
     assert sorted((r.word, r.word_count) for r in rows if r.window_end_ms == first) == [("", 1), ("a", 2), ("b", 1)]
+
+
+def test_spender_stream_by_arrival_matches_batch_on_closed_windows(spark, small_dir):
+    run = _run_dir()
+    msgs = read_table(spark, small_dir, "topic_messages")
+    _land(msgs, f"{run}/src")
+    wait(SO.top_spenders_stream(read_table_stream(spark, f"{run}/src", "topic_messages"), f"{run}/out",
+                                f"{run}/ck", by_arrival=True, delay="0 seconds", trigger={"availableNow": True}))
+    got = read_batches(spark, f"{run}/out", SO.RANKED_SCHEMA)
+    last = msgs.agg(F.max(F.unix_millis("msg_time"))).first()[0]
+    want = O.top_spenders_by_arrival_job(spark, small_dir).filter(F.col("window_end_ms") <= last)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want, got.columns))

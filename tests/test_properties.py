@@ -48,3 +48,20 @@ def test_band_join_equals_nested_loop(spark):
     matched_recs = {(w[0], w[3], w[4]) for w in want}
     assert sorted((tuple(r) for r in P.unmatched_receipts(ol, rl).collect()), key=key) == sorted(
         (r for r in recs if r not in matched_recs), key=key)
+
+
+def test_lateness_equals_brute_force_prefix_maximum(spark):
+    from eventlens.operators.lateness import late_rows
+    rng = random.Random(9)
+    rows = [(rng.randrange(0, 40), rng.randrange(0, 100)) for _ in range(300)]
+    rows += [(20, 99)] * 30 + [(21, 5)] * 10                   # a hot arrival instant and repeated rows
+    df = spark.createDataFrame(rows, "arrival bigint, event bigint")
+    want = []
+    for a, e in rows:
+        earlier = [e2 for a2, e2 in rows if a2 < a]
+        if earlier and e < max(earlier) - 3:
+            want.append((a, e, max(earlier)))
+    for parts in (1, 3, 16):
+        got = sorted(tuple(r) for r in late_rows(df, "arrival", "event", delay=3, num_partitions=parts)
+                     .select("arrival", "event", "high_event").collect())
+        assert got == sorted(want), parts

@@ -84,7 +84,8 @@ def test_order_message_edge_cases(spark):
         '{"userId":1,"timeStamp":2,"price":5,"itemId":2.5}',
     ]
     rows = [("orders", 0, i, None, v) for i, v in enumerate(values)]
-    df = spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset bigint, msg_time timestamp, value string")
+    df = spark.createDataFrame(
+        rows, "topic string, msg_partition int, msg_offset bigint, msg_time timestamp, value string")
     got = {r.msg_offset: r.reason for r in classify_orders(df).collect()}
     assert got == {0: None, 1: "bad_type", 2: "missing_field", 3: "bad_type", 4: "bad_type",
                    5: "bad_type", 6: "bad_type", 7: "missing_field", 8: "not_json", 9: "not_json",

@@ -14,13 +14,16 @@ from eventlens.operators.windows import windowed_agg
 from eventlens.sources.tables import read_table
 
 
-def login_fail_alert(login_log: DataFrame, within_s: int = 2, bucket_s: int = 3600) -> DataFrame:
+def login_fail_alert(login_log: DataFrame, within_s: int = 2, bucket_s: int = 60) -> DataFrame:
     """Two failures in a row for a user at most ``within_s`` apart.
 
     Events are de-duplicated, then ordered per user by (ts, status, ip), nulls
     first; each adjacent pair of failures within the limit is one alert, so a
     run of k failures can raise k - 1 alerts.  ``bucket_s`` sizes the time slices
-    that keep a busy user's history spread over many tasks.
+    that keep a busy user's history spread over many tasks: with one-minute
+    slices a user's events are ordered a minute at a time, and the per-user
+    summary used to pair events across slice borders has at most one row per
+    active minute (1,440 a day), however many events the user has.
     """
     events = (login_log.filter(F.col("status").isin("success", "fail"))
               .select("user_id", "ts", "status", "ip").distinct())

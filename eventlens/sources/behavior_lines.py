@@ -56,10 +56,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_behaviors(parsed: DataFrame) -> DataFrame:
-    """Typed rows of the valid lines: file_name, line_no, user_id, item_id, category_id, behavior, ts."""
-    return parsed.filter(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+    """Typed rows of the valid lines: file_name, line_no, user_id, item_id, category_id, behavior, ts.
+
+    Selected with an ``explode`` of a zero-or-one element array rather than a
+    ``filter``: a filter would be pushed below the de-duplication with the split
+    and the checks substituted into it, evaluating them a second time for the
+    many valid lines.
+    """
+    keep = F.when(F.col("reason").isNull(), F.array(F.struct(*TYPED_COLUMNS)))
+    return parsed.select(F.inline(keep))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """Quarantine rows: file_name, line_no, value (unchanged) and reason."""
+    """Quarantine rows: file_name, line_no, value (unchanged) and reason.
+
+    A plain filter: pushed below the de-duplication it drops the (few) rejects'
+    complement before the shuffle, which outweighs checking those lines twice.
+    """
     return parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.tokens import SPACED, cover, ngram_keys, words_of
+
 #: Longer texts are scored like any other but not used for fitting, so a sample's size is bounded.
 MOST_BYTES = 1 << 16
 
@@ -31,3 +35,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: dict[i
     for _, value, text in sorted(map(tuple, texts.collect())):
         found[value].append(text)
     return found
+
+
+def without_repeats(texts: list[str]) -> list[str]:
+    """The texts without words in runs of three that an earlier text has too.
+
+    Copies and shared passages would otherwise pass for something that many texts have in common.
+    """
+    words = words_of(pa.array(texts, pa.string()), SPACED, lower=True)
+    keys, valid = ngram_keys(words, 3)
+    at = np.flatnonzero(valid)
+    _, first, where = np.unique(keys[at], return_index=True, return_inverse=True)
+    text = words.text_of()[at]
+    again = np.zeros(len(keys), dtype=bool)
+    again[at[text > text[first][where]]] = True
+    kept = ~cover(again, 3, len(keys))
+    return [b" ".join(words.data[words.start[i]:words.end[i]].tobytes() for i in np.flatnonzero(kept[a:b]) + a).decode()
+            for a, b in zip(words.first[:-1], words.first[1:])]

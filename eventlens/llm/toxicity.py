@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +19,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.labelled import labelled_sample
+from eventlens.llm.labelled import labelled_sample, without_repeats
 from eventlens.llm.tokens import SPACED, words_of
 
-#: Words in a window; bytes in the substrings whose frequencies the dictionaries are trained on.
-WINDOW, GRAM = 12, 5
+#: Words in a window, and the lengths in bytes of the substrings that dictionaries are trained on.
+WINDOW, GRAMS = 12, (5, 7, 9)
 #: Most labelled documents used for fitting, by label; half train dictionaries, half calibrate.
 SAMPLE = {1: 2000, 0: 4000}
 #: How much more frequent in toxic documents a substring must be.
@@ -93,8 +94,11 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
-    """Train both dictionaries on every other text and calibrate the weights on the rest."""
-    model = _dictionaries(toxic[::2], ordinary[::2])
+    """Train both dictionaries on every other text and calibrate the weights on the rest.
+
+    Words in repeated passages don't count for the dictionaries: they would look like signs of toxicity.
+    """
+    model = _dictionaries(without_repeats(toxic[::2]), without_repeats(ordinary[::2]))
     texts = pa.array(toxic[1::2] + ordinary[1::2], pa.string())
     truth = np.arange(len(texts)) < len(toxic[1::2])
     model.weights = _logistic(model.features(texts), truth.astype(float))
@@ -103,16 +107,16 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
 
 def _dictionaries(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     (grams, words), (usual, common) = _frequencies(toxic), _frequencies(ordinary)
-    least = max(5, len(toxic) // 200)
+    least = max(5, len(toxic) // 50)
     marked = {g for g, n in grams.items()
               if n >= least and n * len(ordinary) >= EXCESS * (usual[g] + 0.5) * len(toxic)}
     segments: Counter[bytes] = Counter()
     for word, n in words.items():
         padded = b" " + word + b" "
         inside = bytearray(len(padded))
-        for i in range(len(padded) - GRAM + 1):
-            if padded[i:i + GRAM] in marked:
-                inside[i:i + GRAM] = b"x" * GRAM
+        for i, gram in _grams(padded):
+            if gram in marked:
+                inside[i:i + len(gram)] = b"x" * len(gram)
         for run in re.finditer(b"x+", bytes(inside)):
             segments[padded[run.start():run.end()]] += n
     # what comes last in a dictionary is the cheapest to refer to
@@ -128,10 +132,14 @@ def _frequencies(texts: list[str]) -> tuple[Counter, Counter]:
     for text in texts:
         own = set(text.encode().split())
         words.update(own)
-        grams.update({p[i:i + GRAM] for p in (b" " + w + b" " for w in own) for i in range(len(p) - GRAM + 1)})
+        grams.update({gram for word in own for _, gram in _grams(b" " + word + b" ")})
     return grams, words
 
 
+def _grams(word: bytes) -> Iterator[tuple[int, bytes]]:
+    return ((i, word[i:i + n]) for n in GRAMS for i in range(len(word) - n + 1))
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 50) -> np.ndarray:
     """Weights of a logistic regression, by Newton's method with a small ridge."""
     w = np.zeros(x.shape[1])

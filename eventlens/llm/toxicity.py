@@ -106,10 +106,10 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
 
 
 def _dictionaries(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
-    (grams, words), (usual, common) = _frequencies(toxic), _frequencies(ordinary)
-    least = max(5, len(toxic) // 50)
-    marked = {g for g, n in grams.items()
-              if n >= least and n * len(ordinary) >= EXCESS * (usual[g] + 0.5) * len(toxic)}
+    grams, words = _frequencies(toxic)
+    grams = Counter({g: n for g, n in grams.items() if n >= max(5, len(toxic) // 50)})
+    usual, common = _frequencies(ordinary, grams)
+    marked = {g for g, n in grams.items() if n * len(ordinary) >= EXCESS * (usual[g] + 0.5) * len(toxic)}
     segments: Counter[bytes] = Counter()
     for word, n in words.items():
         padded = b" " + word + b" "
@@ -125,14 +125,14 @@ def _dictionaries(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     return ToxicityModel(shared.rjust(8), (special + b"\n" + shared).rjust(8))
 
 
-def _frequencies(texts: list[str]) -> tuple[Counter, Counter]:
-    """In how many texts each substring of a word, and each word, occurs."""
+def _frequencies(texts: list[str], only: Counter | None = None) -> tuple[Counter, Counter]:
+    """In how many texts each substring of a word (``only`` these, if given), and each word, occurs."""
     grams: Counter[bytes] = Counter()
     words: Counter[bytes] = Counter()
     for text in texts:
         own = set(text.encode().split())
         words.update(own)
-        grams.update({gram for word in own for _, gram in _grams(b" " + word + b" ")})
+        grams.update({gram for word in own for _, gram in _grams(b" " + word + b" ") if only is None or gram in only})
     return grams, words
 
 

@@ -16,6 +16,6 @@ from pyspark.sql import functions as F
 def line_tokens(value: Column | str = "value") -> Column:
     """ARRAY<STRING> of the tokens of a line, computed JVM-side."""
     line = F.col(value) if isinstance(value, str) else value
-    stripped = F.regexp_replace(line, " +$", "")
+    stripped = F.rtrim(line)
     return (F.when((stripped == "") & (line != ""), F.array().cast("array<string>"))
              .otherwise(F.split(stripped, " ", -1)))

@@ -17,14 +17,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _holds(c: Column, units_per_second: int) -> Column:
+    """Whether a TIMESTAMP, which counts microseconds in 64 bits, can hold an epoch number."""
+    most = (2 ** 63 - 1) * units_per_second // 1_000_000
+    return c.between(-most, most)
+
+
 def event_time_from_seconds(c: Column | str) -> Column:
-    """Epoch seconds -> TIMESTAMP instant (the event-time column windows and watermarks use)."""
-    return F.timestamp_seconds(_col(c))
+    """Epoch seconds -> TIMESTAMP instant (the event-time column that streams use); null if too far off."""
+    return F.when(_holds(_col(c), 1), F.timestamp_seconds(_col(c)))
+
+
+def millis_from_seconds(c: Column | str) -> Column:
+    """Epoch seconds -> epoch milliseconds, for batch windows; null if 64 bits can't hold them."""
+    return F.try_multiply(_col(c), F.lit(1000).cast("bigint"))
 
 
 def event_time_from_millis(c: Column | str) -> Column:
-    """Epoch milliseconds -> TIMESTAMP instant."""
-    return F.timestamp_millis(_col(c))
+    """Epoch milliseconds -> TIMESTAMP instant; null if too far off."""
+    return F.when(_holds(_col(c), 1000), F.timestamp_millis(_col(c)))
 
 
 def window_end_ms(window: Column | str = "window") -> Column:
@@ -33,13 +44,13 @@ def window_end_ms(window: Column | str = "window") -> Column:
 
 
 def utc_day_from_seconds(c: Column | str) -> Column:
-    """UTC calendar date of an epoch-seconds value, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(_col(c) / SECONDS_PER_DAY).cast("int"))
+    """UTC calendar date of an epoch-seconds value, independent of the session zone; null if there is none."""
+    return F.date_from_unix_date(F.floor(_col(c) / SECONDS_PER_DAY).try_cast("int"))
 
 
 def utc_day_from_millis(c: Column | str) -> Column:
     """UTC calendar date of an epoch-milliseconds value."""
-    return F.date_from_unix_date(F.floor(_col(c) / (SECONDS_PER_DAY * 1000)).cast("int"))
+    return F.date_from_unix_date(F.floor(_col(c) / (SECONDS_PER_DAY * 1000)).try_cast("int"))
 
 
 def utc_day_from_timestamp(c: Column | str) -> Column:

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from eventlens.functions.time import window_end_ms
 
@@ -40,16 +41,21 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def pane_end_ms(time_col: str | Column, slide_ms: int) -> Column:
-    """Exclusive end (epoch ms) of the ``slide_ms``-long epoch-aligned pane holding a TIMESTAMP."""
-    ms = F.unix_millis(_as_col(time_col))
-    return ms - F.pmod(ms, F.lit(slide_ms)) + F.lit(slide_ms)
+def _millis(df: DataFrame, time_col: str | Column) -> Column:
+    """A time column as epoch milliseconds; a BIGINT column has them already."""
+    c = _as_col(time_col)
+    return c if isinstance(df.select(c).schema[0].dataType, LongType) else F.unix_millis(c)
 
 
-def window_ends_ms(time_col: str | Column, size_ms: int, slide_ms: int) -> Column:
-    """ARRAY of the ends (epoch ms) of every sliding window holding a TIMESTAMP."""
-    first = pane_end_ms(time_col, slide_ms)
-    return F.sequence(first, first + F.lit(size_ms - slide_ms), F.lit(slide_ms))
+def pane_end_ms(ms: Column, slide_ms: int) -> Column:
+    """Exclusive end of the ``slide_ms``-long epoch-aligned pane holding ``ms``; null beyond 64 bits."""
+    slide = F.lit(slide_ms).cast("bigint")
+    return F.try_add(F.try_subtract(ms, F.pmod(ms, slide)), slide)
+
+
+def window_ends_ms(first: Column, size_ms: int, slide_ms: int) -> Column:
+    """ARRAY of the ends (epoch ms) of every sliding window that holds the pane ending at ``first``."""
+    return F.sequence(first, F.try_add(first, F.lit(size_ms - slide_ms).cast("bigint")), F.lit(slide_ms).cast("bigint"))
 
 
 def _integer_windows(df: DataFrame, size: str, slide: str | None) -> tuple[int, int] | None:
@@ -67,20 +73,23 @@ def windowed_agg(df: DataFrame, time_col: str | Column, keys: Sequence[str | Col
                  aggs: Sequence[Column], size: str, slide: str | None = None) -> DataFrame:
     """Aggregate per (window, keys); the result leads with ``window_end_ms`` (exclusive end, ms).
 
-    ``time_col`` must be a TIMESTAMP column (use ``event_time_from_seconds`` /
-    ``event_time_from_millis`` on epoch numbers).  On a stream, or for windows
-    whose slide does not divide their size, the result also carries the
-    ``window`` struct as its last column.
+    ``time_col`` is a TIMESTAMP or, in batch, epoch milliseconds as BIGINT, which hold any time; rows
+    whose windows 64 bits can't hold are left out.  On a stream, or for windows whose slide does not
+    divide their size, it must be a TIMESTAMP, and the result also carries the ``window`` struct as
+    its last column.
     """
     tcol = _as_col(time_col)
     sizes = _integer_windows(df, size, slide)
     if sizes is not None:
         size_ms, slide_ms = sizes
         if size_ms == slide_ms:
-            end = pane_end_ms(tcol, size_ms).alias("window_end_ms")
-            return df.groupBy(end, *keys).agg(*aggs)
-        expanded = df.withColumn("window_end_ms", F.explode(window_ends_ms(tcol, size_ms, slide_ms)))
+            end = pane_end_ms(_millis(df, tcol), size_ms)
+            return df.where(end.isNotNull()).groupBy(end.alias("window_end_ms"), *keys).agg(*aggs)
+        ends = window_ends_ms(pane_end_ms(_millis(df, tcol), slide_ms), size_ms, slide_ms)
+        expanded = df.withColumn("window_end_ms", F.explode(ends))
         return expanded.groupBy("window_end_ms", *keys).agg(*aggs)
+    if not df.isStreaming:
+        tcol = F.timestamp_millis(_millis(df, tcol))
     w = F.window(tcol, size, slide) if slide and slide != size else F.window(tcol, size)
     grouped = df.groupBy(w.alias("window"), *keys).agg(*aggs)
     rest = [c for c in grouped.columns if c != "window"]
@@ -104,8 +113,8 @@ def sliding_counts(df: DataFrame, time_col: str | Column, keys: Sequence[str], s
     if sizes is None:
         return windowed_agg(df, tcol, list(keys), [F.sum(value).alias(name)], size, slide).drop("window")
     size_ms, slide_ms = sizes
-    panes = (df.groupBy(pane_end_ms(tcol, slide_ms).alias("_pane_end"), *keys)
+    panes = (df.groupBy(pane_end_ms(_millis(df, tcol), slide_ms).alias("_pane_end"), *keys)
              .agg(F.sum(value).alias("_pane_total")))
-    ends = F.sequence(F.col("_pane_end"), F.col("_pane_end") + F.lit(size_ms - slide_ms), F.lit(slide_ms))
+    ends = window_ends_ms(F.col("_pane_end"), size_ms, slide_ms)
     return (panes.withColumn("window_end_ms", F.explode(ends))
             .groupBy("window_end_ms", *keys).agg(F.sum("_pane_total").alias(name)))

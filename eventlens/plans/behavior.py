@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import event_time_from_seconds, utc_day_from_seconds
+from eventlens.functions.distinct import distinct_estimate
+from eventlens.functions.time import millis_from_seconds, utc_day_from_seconds
 from eventlens.operators.lateness import late_rows
 from eventlens.operators.topn import top_n
 from eventlens.operators.windows import sliding_counts, windowed_agg
@@ -37,7 +38,7 @@ def views(behaviors: DataFrame) -> DataFrame:
 
 def item_view_counts(behaviors: DataFrame, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
     """Views per item and sliding window: ``window_end_ms, item_id, view_count``."""
-    return sliding_counts(views(behaviors), event_time_from_seconds("ts"), ["item_id"], size, slide,
+    return sliding_counts(views(behaviors), millis_from_seconds("ts"), ["item_id"], size, slide,
                           "view_count")
 
 
@@ -73,7 +74,7 @@ def hot_items_per_category(behaviors: DataFrame, n: int = 3, size: str = "1 hour
                            slide: str = "5 minutes") -> DataFrame:
     """Per window and category the ``n`` most viewed items; views without a category are left out."""
     counts = sliding_counts(views(behaviors).filter(F.col("category_id").isNotNull()),
-                            event_time_from_seconds("ts"), ["category_id", "item_id"], size, slide,
+                            millis_from_seconds("ts"), ["category_id", "item_id"], size, slide,
                             "view_count")
     ranked = top_n(counts, ["window_end_ms", "category_id"],
                    [F.desc("view_count"), F.asc("item_id")], n)
@@ -84,39 +85,36 @@ def hot_categories(behaviors: DataFrame, n: int = 5, size: str = "1 hour",
                    slide: str = "5 minutes") -> DataFrame:
     """Per sliding window the ``n`` most viewed categories, ties to the smaller category_id."""
     counts = sliding_counts(views(behaviors).filter(F.col("category_id").isNotNull()),
-                            event_time_from_seconds("ts"), ["category_id"], size, slide, "view_count")
+                            millis_from_seconds("ts"), ["category_id"], size, slide, "view_count")
     ranked = top_n(counts, ["window_end_ms"], [F.desc("view_count"), F.asc("category_id")], n)
     return ranked.select("window_end_ms", "category_id", "view_count", "rnk")
 
 
 def page_views_per_hour(behaviors: DataFrame, size: str = "1 hour") -> DataFrame:
     """Views per tumbling window: window_end_ms, pv_count."""
-    return windowed_agg(views(behaviors), event_time_from_seconds("ts"), [],
+    return windowed_agg(views(behaviors), millis_from_seconds("ts"), [],
                         [F.count(F.lit(1)).alias("pv_count")], size).drop("window")
 
 
 def unique_visitors_per_hour(behaviors: DataFrame, size: str = "1 hour") -> DataFrame:
     """Distinct viewing users per tumbling window: window_end_ms, uv."""
-    return windowed_agg(views(behaviors), event_time_from_seconds("ts"), [],
+    return windowed_agg(views(behaviors), millis_from_seconds("ts"), [],
                         [F.count_distinct("user_id").alias("uv")], size).drop("window")
 
 
-def unique_visitors_approx(behaviors: DataFrame, size: str = "1 hour",
-                           rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct viewers per window (fixed-size sketch per window).
+def unique_visitors_approx(behaviors: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Estimate of distinct viewers per window, from a sketch of bounded size per window.
 
-    ``rsd`` is the relative standard deviation of the sketch; 0.01 keeps every
-    estimate well inside 5% of the exact count.  Repeated rows cannot move a
-    HyperLogLog register, so duplicates never change the estimate.
+    Estimates stay well inside 5% of the exact count, and repeated rows don't change them.
     """
-    return windowed_agg(views(behaviors), event_time_from_seconds("ts"), [],
-                        [F.approx_count_distinct("user_id", rsd).cast("double").alias("uv_estimate")],
+    return windowed_agg(views(behaviors), millis_from_seconds("ts"), [],
+                        [distinct_estimate("user_id").alias("uv_estimate")],
                         size).drop("window")
 
 
 def behavior_mix_per_hour(behaviors: DataFrame, size: str = "1 hour") -> DataFrame:
     """Rows per stored behaviour value (null and dirty spellings included) per window."""
-    return windowed_agg(behaviors, event_time_from_seconds("ts"), ["behavior"],
+    return windowed_agg(behaviors, millis_from_seconds("ts"), ["behavior"],
                         [F.count(F.lit(1)).alias("event_count")], size).drop("window")
 
 
@@ -304,8 +302,8 @@ def category_unique_users_approx_job(spark: SparkSession, base_dir: str) -> Data
     return category_unique_users_approx(_behaviors(spark, base_dir))
 
 
-def category_unique_users_approx(behaviors: DataFrame, rsd: float = 0.01) -> DataFrame:
+def category_unique_users_approx(behaviors: DataFrame) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per UTC day and category (any behaviour)."""
     return (behaviors.filter(F.col("category_id").isNotNull())
             .groupBy(utc_day_from_seconds("ts").alias("day"), "category_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")))
+            .agg(distinct_estimate("user_id").alias("users_estimate")))

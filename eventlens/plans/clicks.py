@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import event_time_from_seconds, utc_day_from_seconds
+from eventlens.functions.distinct import distinct_estimate
+from eventlens.functions.time import millis_from_seconds, utc_day_from_seconds
 from eventlens.operators.windows import sliding_counts
 from eventlens.sources.tables import read_table
 
@@ -22,7 +23,7 @@ GROUP = ["day", "user_id", "ad_id"]
 
 def ad_clicks_by_province(clicks: DataFrame, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
     """Clicks per sliding window and province as stored (null is its own group)."""
-    return sliding_counts(clicks, event_time_from_seconds("ts"), ["province"], size, slide, "click_count")
+    return sliding_counts(clicks, millis_from_seconds("ts"), ["province"], size, slide, "click_count")
 
 
 def ad_click_blacklist(clicks: DataFrame, limit: int = CLICK_LIMIT) -> DataFrame:
@@ -58,14 +59,14 @@ def ad_clicks_filtered_by_province(clicks: DataFrame, limit: int = CLICK_LIMIT,
     """Clicks per sliding window and province after capping each user's clicks on an ad
     at ``limit`` per day."""
     kept = capped_clicks(clicks, limit)
-    return sliding_counts(kept, event_time_from_seconds("ts"), ["province"], size, slide, "click_count",
+    return sliding_counts(kept, millis_from_seconds("ts"), ["province"], size, slide, "click_count",
                           weight="kept")
 
 
-def ad_unique_users_approx(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
+def ad_unique_users_approx(clicks: DataFrame) -> DataFrame:
     """HyperLogLog++ estimate of distinct clicking users per UTC day and ad."""
     return (clicks.groupBy(utc_day_from_seconds("ts").alias("day"), "ad_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")))
+            .agg(distinct_estimate("user_id").alias("users_estimate")))
 
 
 def _clicks(spark: SparkSession, base_dir: str) -> DataFrame:

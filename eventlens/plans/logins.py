@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import event_time_from_seconds
+from eventlens.functions.time import millis_from_seconds
 from eventlens.operators.sequence import adjacent_pairs
 from eventlens.operators.windows import windowed_agg
 from eventlens.sources.tables import read_table
@@ -39,7 +39,7 @@ def login_fail_alert(login_log: DataFrame, within_s: int = 2, bucket_s: int = 60
 def login_fail_counts(login_log: DataFrame, size: str = "1 hour") -> DataFrame:
     """Failures and distinct failing users per tumbling window and ip as stored."""
     fails = login_log.filter(F.col("status") == "fail")
-    return windowed_agg(fails, event_time_from_seconds("ts"), ["ip"],
+    return windowed_agg(fails, millis_from_seconds("ts"), ["ip"],
                         [F.count(F.lit(1)).alias("fail_count"),
                          F.count_distinct("user_id").alias("users")], size).drop("window")
 

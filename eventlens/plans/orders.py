@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.json import order_json
-from eventlens.functions.time import event_time_from_millis, utc_day_from_millis
+from eventlens.functions.time import utc_day_from_millis
 from eventlens.operators.lateness import late_rows
 from eventlens.operators.topn import top_n
 from eventlens.operators.windows import windowed_agg
@@ -37,7 +37,7 @@ def _window_totals(orders: DataFrame, size: str, slide: str, by_arrival: bool) -
 
     Only fixed-width values are aggregated, so this runs as a hash aggregate.
     """
-    time_col = F.col("msg_time") if by_arrival else event_time_from_millis("ts_ms")
+    time_col = F.col("msg_time") if by_arrival else F.col("ts_ms")
     first_key = "msg_time" if by_arrival else "ts_ms"
     return windowed_agg(orders, time_col, ["user_id"],
                         [F.sum("price").alias("total_price"), F.count(F.lit(1)).alias("order_count"),
@@ -109,14 +109,14 @@ def leaderboard_entries(ranked: DataFrame, prefix: str = "TOPN:") -> DataFrame:
 
 def city_revenue_per_window(orders: DataFrame, size: str = "5 minutes") -> DataFrame:
     """Revenue and order count per tumbling window and city as sent (null city is a group)."""
-    return windowed_agg(orders, event_time_from_millis("ts_ms"), ["city"],
+    return windowed_agg(orders, F.col("ts_ms"), ["city"],
                         [F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("order_count")],
                         size).drop("window")
 
 
 def item_revenue_top(orders: DataFrame, n: int = 5, size: str = "1 hour") -> DataFrame:
     """Per tumbling window the ``n`` items with most revenue, ties to the smaller item_id."""
-    per = windowed_agg(orders.filter(F.col("item_id").isNotNull()), event_time_from_millis("ts_ms"),
+    per = windowed_agg(orders.filter(F.col("item_id").isNotNull()), F.col("ts_ms"),
                        ["item_id"], [F.sum("price").alias("revenue"),
                                      F.count(F.lit(1)).alias("order_count")], size).drop("window")
     return (top_n(per, ["window_end_ms"], [F.desc("revenue"), F.asc("item_id")], n)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
@@ -44,14 +44,28 @@ def read_batches(spark: SparkSession, path: str, schema: str, keep_batch: bool =
     full = f"{schema}, {BATCH_COLUMN} bigint"
     try:
         df = spark.read.schema(full).option("basePath", path).parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         df = spark.createDataFrame([], full)
     return df if keep_batch else df.drop(BATCH_COLUMN)
 
 
-def read_upserts(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """Current state of a keyed table kept as an upsert log: per key, the row of the latest batch."""
-    log = read_batches(spark, path, schema, keep_batch=True)
-    newest = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
-    return (log.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") == 1)
-               .drop("_n", BATCH_COLUMN))
+def first_seen(batch: DataFrame, keys: Sequence[str], block: Column, log: str, batch_id: int) -> DataFrame:
+    """The rows of a micro-batch whose ``keys`` no earlier batch had, one for each key.
+
+    The keys of every batch are kept in ``log``, divided by ``block``, a BIGINT that keys which arrive
+    together should share (a range of offsets, a hash of the file).  Only the blocks that the batch
+    touches are read again, however long the stream has run.  Unlike de-duplication under a
+    watermark, this recognises a copy, and accepts a late row, after any length of time.
+    """
+    spark = batch.sparkSession
+    batch = batch.withColumn("_block", block).dropDuplicates(list(keys))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.schema if f.name in keys)
+    seen = read_batches(spark, log, f"{schema}, _block bigint", keep_batch=True)
+    touched = [r[0] for r in batch.select("_block").distinct().collect()]
+    seen = seen.where((F.col(BATCH_COLUMN) < batch_id) & F.col("_block").isin(touched))
+    fresh = batch.join(seen.select(*keys), list(keys), "left_anti").select(batch.columns)
+    fresh.select(*keys, "_block").write.mode("overwrite").partitionBy("_block").parquet(
+        f"{log.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    return fresh.drop("_block")

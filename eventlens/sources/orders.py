@@ -54,14 +54,17 @@ def classify_orders(messages: DataFrame) -> DataFrame:
 
 def classify_order_messages(orders: DataFrame) -> DataFrame:
     """Type each message row as an order (no de-duplication, so it also runs on streams)."""
-    v = F.try_parse_json(F.col("value"))
-    staged = orders.select("msg_partition", "msg_offset", "msg_time", "value", v.alias("_v"))
-    v = F.col("_v")
+    # The parser stops after the first value; within an array, text after it can't hide.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"end"]')))
+    staged = orders.select("msg_partition", "msg_offset", "msg_time", "value", listed.alias("_v"))
+    v = F.variant_get(F.col("_v"), "$[0]", "variant")
+    alone = ((F.try_variant_get(F.col("_v"), "$[1]", "string") == "end")
+             & F.variant_get(F.col("_v"), "$[2]", "variant").isNull())
     user, stamp, price = _member(v, "userId"), _member(v, "timeStamp"), _member(v, "price")
     item, city = _member(v, "itemId"), _member(v, "citeName")
     price_kind = _kind(price)
     price_value = F.try_variant_get(v, "$.price", "double")
-    is_object = F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(_kind(v).startswith("OBJECT") & alone, F.lit(False))
     missing = _absent_or_null(user) | _absent_or_null(stamp) | _absent_or_null(price)
     types_ok = ((_kind(user) == "BIGINT") & (_kind(stamp) == "BIGINT")
                 & ((price_kind == "BIGINT") | (price_kind == "DOUBLE") | price_kind.startswith("DECIMAL"))

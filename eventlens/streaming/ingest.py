@@ -1,81 +1,78 @@
 """Continuous ingest: raw behaviour lines into the typed table plus quarantine, and topic
 messages into a landed table.
 
-Behaviour lines.  Each micro-batch is validated with the batch code and written
-to both outputs under its batch id, so a replay replaces rather than repeats.
-Repeated lines are removed per file: lines of a file arrive together, and a
-file that lands a second time is a copy of one already ingested, so the job
-keeps a small table of ingested file names (one row per file) and skips names
-taken by an earlier batch.  Per-line de-duplication state would grow with every
-line ever read.
-
-Topic messages.  A message is identified by (topic, partition, offset).  Kafka
-itself does not repeat a message within a consumer's checkpointed progress, but
-a dump or a producer retry may; copies carry the same append time, so they are
-dropped with de-duplication state that the watermark on ``msg_time`` expires.
+Each micro-batch is written to its outputs under its batch id, so a replay replaces rather than
+repeats.  A line is identified by its file and number, a message by (topic, partition, offset); a
+copy of either is recognised however late it arrives and however the input is cut into batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.sinks.tables import BATCH_COLUMN, read_batches, write_batch
+from eventlens.sinks.tables import first_seen, write_batch
 from eventlens.sources.behavior_lines import parse_lines, rejected_lines, valid_behaviors
 from eventlens.sources.files import number_lines, stream_line_files
 from eventlens.sources.orders import MESSAGE_KEY
-from eventlens.streaming.runner import start_batches, start_to_files
+from eventlens.streaming.runner import start_batches
 
 TYPED_SCHEMA = ("file_name string, line_no bigint, user_id bigint, item_id bigint, category_id int, "
                 "behavior string, ts bigint")
 REJECTS_SCHEMA = "file_name string, line_no bigint, value string, reason string"
-FILES_SCHEMA = "file_name string"
+LINE_KEY = ["file_name", "line_no"]
+#: How finely the record of lines and messages already seen is divided.
+LINE_BLOCKS, OFFSETS_PER_BLOCK = 1024, 1_000_000
 MESSAGES_SCHEMA = "topic string, msg_partition int, msg_offset bigint, msg_time timestamp, value string"
 
 
-def _ingest_batch(lines: DataFrame, batch_id: int, typed_out: str, rejects_out: str, files_out: str) -> None:
-    """Validate one batch of ``(file_name, line_no, value)`` rows, skipping files ingested before."""
-    spark = lines.sparkSession
-    seen = (read_batches(spark, files_out, FILES_SCHEMA, keep_batch=True)
-            .filter(F.col(BATCH_COLUMN) < batch_id).select("file_name"))
-    fresh = lines.join(seen, "file_name", "left_anti")
+def _ingest_batch(lines: DataFrame, batch_id: int, typed_out: str, rejects_out: str, seen_out: str) -> None:
+    """Validate the lines of a batch that no earlier batch had."""
+    fresh = first_seen(lines, LINE_KEY, F.pmod(F.xxhash64("file_name"), F.lit(LINE_BLOCKS)), seen_out, batch_id)
     parsed = parse_lines(fresh).persist()
     write_batch(valid_behaviors(parsed), typed_out, batch_id)
     write_batch(rejected_lines(parsed), rejects_out, batch_id)
-    write_batch(parsed.select("file_name").distinct(), files_out, batch_id)
     parsed.unpersist()
 
 
-def ingest_behaviors_stream(lines: DataFrame, typed_out: str, rejects_out: str, files_out: str,
+def ingest_behaviors_stream(lines: DataFrame, typed_out: str, rejects_out: str, seen_out: str,
                             checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Validate arriving ``(file_name, line_no, value)`` rows into ``typed_out`` and ``rejects_out``;
-    ``files_out`` records which files each batch ingested."""
+    ``seen_out`` records which lines each batch had."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _ingest_batch(batch, batch_id, typed_out, rejects_out, files_out)
+        _ingest_batch(batch, batch_id, typed_out, rejects_out, seen_out)
 
     return start_batches(lines, handle, checkpoint, trigger=trigger)
 
 
 def ingest_behavior_files_stream(spark: SparkSession, landing: str, typed_out: str, rejects_out: str,
-                                 files_out: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                                 seen_out: str, checkpoint: str, max_files_per_trigger: int | None = None,
                                  trigger: dict | None = None) -> StreamingQuery:
     """The same ingest straight from raw CSV files arriving under ``landing``; lines are
     numbered per file inside each micro-batch (a file always arrives whole)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _ingest_batch(number_lines(batch, landing), batch_id, typed_out, rejects_out, files_out)
+        _ingest_batch(number_lines(batch, landing), batch_id, typed_out, rejects_out, seen_out)
 
     return start_batches(stream_line_files(spark, landing, max_files_per_trigger), handle, checkpoint,
                          trigger=trigger)
 
 
-def ingest_topic(messages: DataFrame, output: str, checkpoint: str, copy_window: str = "10 minutes",
+def offset_block() -> Column:
+    """Messages of a partition whose offsets are close together share a block."""
+    return F.floor(F.col("msg_offset") / OFFSETS_PER_BLOCK)
+
+
+def ingest_topic(messages: DataFrame, output: str, checkpoint: str, seen_out: str | None = None,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Land every distinct message unchanged; ``copy_window`` bounds how far apart (in append
-    time) two copies of one message may arrive and still be recognised."""
-    distinct = (messages.withWatermark("msg_time", copy_window)
-                .dropDuplicatesWithinWatermark(MESSAGE_KEY))
-    return start_to_files(distinct.select(*MESSAGE_KEY, "msg_time", "value"), output, checkpoint,
-                          trigger=trigger or {"processingTime": "5 seconds"})
+    """Land every distinct message unchanged (read them with ``read_batches``); ``seen_out``, beside
+    the output unless given, records which messages each batch had."""
+    log = seen_out or f"{output.rstrip('/')}-seen"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(first_seen(batch.select(*MESSAGE_KEY, "msg_time", "value"), MESSAGE_KEY, offset_block(),
+                               log, batch_id), output, batch_id)
+
+    return start_batches(messages, handle, checkpoint, trigger=trigger or {"processingTime": "5 seconds"})

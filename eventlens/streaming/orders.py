@@ -2,52 +2,58 @@
 
 Top spenders.  Orders are typed as they arrive; invalid messages go to a
 quarantine stream.  Event time is the order's timestamp with 5 s of allowed
-disorder.  Copies of a message (same partition, offset and timestamp) are
-dropped by de-duplication state the watermark expires.  Per 600 s window sliding
-by 20 s and user the stream keeps the running total and the first order;
-when a window closes its rows are ranked in ``foreachBatch`` and written to the
-output table and, if a store is given, published as hash entries.
-
-Latest order per user.  A streaming aggregate keyed by user holds the user's
-latest order and order count in the state store, which *is* the keyed table;
-each micro-batch's changed users are appended to an upsert log under the batch
-id, and ``read_upserts`` gives the current table.
+disorder.  Copies of a message are dropped by de-duplication state the watermark
+expires.  Per 600 s window sliding by 20 s and user the stream keeps the running
+total and the first order; when a window closes its rows are ranked in
+``foreachBatch`` and written to the output table and, if a store is given,
+published as hash entries.
+
+Latest order per user.  Each micro-batch adds one row per user: the latest of
+its new orders and their number.  Reading the table takes the latest and the sum
+over all batches, so the result doesn't depend on the order in which messages
+arrive or how they are cut into batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.time import event_time_from_millis, window_end_ms
+from eventlens.operators.windows import duration_seconds
 from eventlens.plans.orders import RANKED_COLUMNS, leaderboard_entries, rank_spenders
 from eventlens.sinks.keyvalue import write_hash_entries
-from eventlens.sinks.tables import write_batch
+from eventlens.sinks.tables import first_seen, read_batches, write_batch
 from eventlens.sources.orders import (MESSAGE_KEY, ORDER_TOPIC, REJECT_COLUMNS,
                                       classify_order_messages)
-from eventlens.streaming.runner import start_batches, start_to_files
+from eventlens.streaming.ingest import offset_block
+from eventlens.streaming.runner import start_batches
 
 RANKED_SCHEMA = ("window_end_ms bigint, user_id bigint, total_price double, item_id bigint, city string, "
                  "first_ts_ms bigint, rnk bigint")
-LATEST_SCHEMA = ("user_id bigint, item_id bigint, city string, price double, ts_ms bigint, "
-                 "order_count bigint")
+LATEST_LOG_SCHEMA = ("user_id bigint, latest struct<ts_ms: bigint, msg_partition: int, msg_offset: bigint, "
+                     "item_id: bigint, city: string, price: double>, order_count bigint")
 
 
 def classified_order_stream(messages: DataFrame) -> DataFrame:
-    return classify_order_messages(messages.filter(F.col("topic") == ORDER_TOPIC))
+    """Typed order messages; also rejects times that event-time windows can't hold."""
+    orders = classify_order_messages(messages.filter(F.col("topic") == ORDER_TOPIC))
+    too_far = F.col("reason").isNull() & event_time_from_millis("ts_ms").isNull()
+    return orders.withColumn("reason", F.when(too_far, "time_out_of_range").otherwise(F.col("reason")))
 
 
 def order_rejects_stream(messages: DataFrame, output: str, checkpoint: str,
-                         copy_window: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
-    """Quarantine of invalid order messages, each written once."""
-    rejects = (classified_order_stream(messages).filter(F.col("reason").isNotNull())
-               .withColumn("topic", F.lit(ORDER_TOPIC))
-               .withWatermark("msg_time", copy_window).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-               .select(*REJECT_COLUMNS))
-    return start_to_files(rejects, output, checkpoint, trigger=trigger)
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Quarantine of invalid order messages, each written once (read them with ``read_batches``)."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rejects = batch.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+        write_batch(first_seen(rejects, MESSAGE_KEY[1:], offset_block(), f"{output.rstrip('/')}-seen", batch_id),
+                    output, batch_id)
+
+    return start_batches(classified_order_stream(messages), handle, checkpoint, trigger=trigger)
 
 
 def spend_state(messages: DataFrame, size: str = "600 seconds", slide: str = "20 seconds",
@@ -57,13 +63,18 @@ def spend_state(messages: DataFrame, size: str = "600 seconds", slide: str = "20
     Windows follow the order's own timestamp, or with ``by_arrival`` the time the
     message reached the topic (``msg_time``), which then also picks the first order.
     """
+    # De-duplication drops times equal to the watermark, which are still on time.  Event times are whole
+    # milliseconds: taken half a millisecond early, with windows a whole one early, they stay above it,
+    # while each window holds the same orders and closes at the same moment.
+    time = F.date_trunc("millisecond", "msg_time") if by_arrival else event_time_from_millis("ts_ms")
     orders = (classified_order_stream(messages).filter(F.col("reason").isNull())
-              .withColumn("event_time", F.col("msg_time") if by_arrival else event_time_from_millis("ts_ms"))
+              .withColumn("event_time", time - F.expr("INTERVAL '0.0005' SECOND"))
               .withWatermark("event_time", delay)
               .dropDuplicates(["msg_partition", "msg_offset", "event_time"]))
     first = F.min(F.struct(F.col("event_time").alias("t"), F.col("msg_partition").alias("p"),
                            F.col("msg_offset").alias("o"), "item_id", "city", "ts_ms"))
-    return (orders.groupBy(F.window("event_time", size, slide).alias("window"), "user_id")
+    early = f"{duration_seconds(slide) * 1000 - 1} milliseconds"
+    return (orders.groupBy(F.window("event_time", size, slide, early).alias("window"), "user_id")
             .agg(F.sum("price").alias("total_price"), first.alias("_first")))
 
 
@@ -75,7 +86,7 @@ def top_spenders_stream(messages: DataFrame, output: str, checkpoint: str, n: in
     state = spend_state(messages, size, slide, delay, by_arrival)
 
     def rank(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.select(window_end_ms("window").alias("window_end_ms"), "user_id", "total_price",
+        closed = batch.select((window_end_ms("window") + 1).alias("window_end_ms"), "user_id", "total_price",
                               F.col("_first.item_id").alias("item_id"), F.col("_first.city").alias("city"),
                               F.col("_first.ts_ms").alias("first_ts_ms"))
         ranked = rank_spenders(closed, n).select(*RANKED_COLUMNS).persist()
@@ -89,21 +100,24 @@ def top_spenders_stream(messages: DataFrame, output: str, checkpoint: str, n: in
 
 
 def latest_order_per_user_stream(messages: DataFrame, output: str, checkpoint: str,
-                                 copy_window: str = "10 minutes",
                                  trigger: dict | None = None) -> StreamingQuery:
-    """Merge arriving orders into the per-user latest-order table (an upsert log at ``output``)."""
-    orders = (classified_order_stream(messages).filter(F.col("reason").isNull())
-              .withColumn("topic", F.lit(ORDER_TOPIC))
-              .withWatermark("msg_time", copy_window).dropDuplicatesWithinWatermark(MESSAGE_KEY))
-    latest = F.max(F.struct("ts_ms", "msg_partition", "msg_offset", "item_id", "city", "price"))
-    table = (orders.groupBy("user_id").agg(latest.alias("_l"), F.count(F.lit(1)).alias("order_count"))
-             .select("user_id", F.col("_l.item_id").alias("item_id"), F.col("_l.city").alias("city"),
-                     F.col("_l.price").alias("price"), F.col("_l.ts_ms").alias("ts_ms"), "order_count"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
-
-    return start_batches(table, upsert, checkpoint, mode="update", trigger=trigger)
+    """Merge arriving orders into the per-user latest-order table (see ``read_latest_orders``)."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        orders = first_seen(batch.filter(F.col("reason").isNull()), MESSAGE_KEY[1:], offset_block(),
+                            f"{output.rstrip('/')}-seen", batch_id)
+        latest = F.max(F.struct("ts_ms", "msg_partition", "msg_offset", "item_id", "city", "price"))
+        write_batch(orders.groupBy("user_id").agg(latest.alias("latest"), F.count("*").alias("order_count")),
+                    output, batch_id)
+
+    return start_batches(classify_order_messages(messages.filter(F.col("topic") == ORDER_TOPIC)), merge, checkpoint,
+                         trigger=trigger)
+
+
+def read_latest_orders(spark: SparkSession, output: str) -> DataFrame:
+    """Each user's latest order and number of orders over all batches so far."""
+    return (read_batches(spark, output, LATEST_LOG_SCHEMA).groupBy("user_id")
+            .agg(F.max("latest").alias("l"), F.sum("order_count").alias("order_count"))
+            .select("user_id", "l.item_id", "l.city", "l.price", "l.ts_ms", "order_count"))
 
 
 def start_top_spenders(messages: DataFrame, output: str, rejects_output: str, checkpoint_root: str,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.plans import behavior as B
 from eventlens.plans import behavior_log_sql, orders as O
 from eventlens.sinks.keyvalue import write_hash_entries, write_key_values
-from eventlens.sinks.tables import read_batches, read_upserts
+from eventlens.sinks.tables import read_batches
 from eventlens.sources.tables import read_table, read_table_stream
 from eventlens.streaming import behavior as SB
 from eventlens.streaming import clicks as SC
@@ -134,7 +134,7 @@ def test_latest_order_table_and_blacklist_stream(spark, odd_dir):
     _land(msgs.filter(F.col("msg_time") > cut), f"{run}/src")
     wait(SO.latest_order_per_user_stream(read_table_stream(spark, f"{run}/src", "topic_messages", 1),
                                          f"{run}/out", f"{run}/ck"))
-    got = read_upserts(spark, f"{run}/out", SO.LATEST_SCHEMA, ["user_id"])
+    got = SO.read_latest_orders(spark, f"{run}/out")
     assert_same_rows(rows_of_spark(got), rows_of_spark(O.latest_order_per_user_job(spark, odd_dir), got.columns))
 
     clicks = read_table(spark, odd_dir, "ad_click_log")

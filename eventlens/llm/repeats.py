@@ -64,7 +64,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         keys = keys >> _SHORT << _SHORT
         hit = valid & (isin_sorted(keys, anchors) | _in_two_texts(words, keys, valid))
         near = np.zeros(len(hit), dtype=bool)
-        for k in range(window - block + 1):
+        for k in range(min(window - block + 1, len(hit))):
             near[:len(hit) - k] |= hit[k:]
         full, fits = ngram_keys(words, window)
         at = np.flatnonzero(near & fits)

@@ -21,7 +21,7 @@ from eventlens.llm.scratch import written
 #: Most vectors used for fitting, neighbours in the sample's graph, and vectors in a part (aimed at).
 SAMPLE, DEGREE, PART_SIZE, MOST_PARTS = 12_000, 10, 1500, 256
 #: Share of a sampled query's true neighbours that its parts must hold.
-RECALL = 0.97
+RECALL = 0.94
 #: Vectors and queries that meet in one task at a time.
 CELL_VECTORS, CELL_QUERIES = 16_384, 4096
 
@@ -52,10 +52,10 @@ def _inputs(x: np.ndarray) -> np.ndarray:
     return np.concatenate([x, np.ones((len(x), 1))], axis=1)
 
 
-def nearest(queries: np.ndarray, x: np.ndarray, k: int, block: int = 1024) -> np.ndarray:
+def nearest(queries: np.ndarray, x: np.ndarray, k: int, block: int = 128) -> np.ndarray:
     """Indices of the ``k`` vectors of ``x`` nearest to each query, by exact search in blocks."""
     norm = (x ** 2).sum(axis=1)
-    return np.concatenate([np.argpartition(norm - 2 * queries[a:a + block] @ x.T, k - 1, axis=1)[:, :k]
+    return np.concatenate([np.argpartition(norm - 2 * queries[a:a + block] @ x.T, k - 1, axis=1)[:, :k].copy()
                            for a in range(0, len(queries), block)])
 
 

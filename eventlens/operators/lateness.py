@@ -5,16 +5,12 @@ arrived strictly earlier; a row is late when its event time is below that mark
 minus the allowed delay.  This is a prefix maximum over the whole table in
 arrival order, computed without funnelling the table through one task:
 
-1. Cut the arrival axis into ranges at approximate quantiles of the arrival
-   column (one scan of that column; at most ``num_partitions`` values reach the
-   driver) and number each arrival instant by its range with a binary search
-   (Spark ML's ``Bucketizer``).  The numbering is a pure function of the value,
-   so every use of it agrees.
+1. Cut the arrival axis into ranges of fixed length, a minute for timestamps.
 2. Collapse rows to one per distinct arrival instant holding its greatest event
    time.  The map-side partial aggregate folds exact copies and arrival ties, so
    a burst of identical rows costs one row per task.
-3. Take each range's maximum (one row per range) and, over that tiny table, the
-   maximum of all strictly earlier ranges.
+3. Take each range's maximum and, over that small table (half a million rows a
+   year), the maximum of all strictly earlier ranges.
 4. Inside each range a running maximum over the strictly earlier instants,
    combined with the earlier ranges' maximum, gives the mark per instant.
 5. Join the marks back to the rows on the arrival instant and keep late ones.
@@ -23,58 +19,31 @@ arrival order, computed without funnelling the table through one task:
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _arrival_key(df: DataFrame, arrival_col: str):
-    """A DOUBLE that orders arrival values: epoch microseconds for timestamps (exact below
-    2^53 us, i.e. for years before 2255), the value itself for numbers."""
-    col = F.col(arrival_col)
-    kind = dict(df.dtypes)[arrival_col]
-    return (F.unix_micros(col) if kind.startswith("timestamp") else col).cast("double")
+#: Length of an arrival range: a minute in microseconds, or so much in a numeric column's own unit.
+RANGE = 60_000_000
 
 
-def arrival_high_water(df: DataFrame, arrival_col: str, event_col: str,
-                       num_partitions: int | None = None, cuts_from: DataFrame | None = None) -> DataFrame:
-    """One row per distinct ``arrival_col`` value with ``high_event``, the greatest
-    ``event_col`` among rows with a strictly smaller arrival value (null if none).
+def arrival_high_water(df: DataFrame, arrival_col: str, event_col: str, length: int = RANGE) -> DataFrame:
+    """One row per distinct ``arrival_col`` value with ``high_event``, the greatest ``event_col`` among
+    rows with a strictly smaller arrival value (null if none).  ``length`` only balances the ranges."""
+    arrival = F.col(arrival_col)
+    key = F.unix_micros(arrival) if dict(df.dtypes)[arrival_col].startswith("timestamp") else arrival
+    instants = (df.groupBy(arrival_col).agg(F.max(event_col).alias("_arrival_max"))
+                .withColumn("_range", key - F.pmod(key, F.lit(length))))
+    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (instants.groupBy("_range").agg(F.max("_arrival_max").alias("_range_max"))
+              .select("_range", F.max("_range_max").over(earlier_ranges).alias("_before")))
+    earlier = Window.partitionBy("_range").orderBy(arrival_col).rowsBetween(Window.unboundedPreceding, -1)
+    return instants.join(before, "_range").select(
+        arrival_col, F.greatest("_before", F.max("_arrival_max").over(earlier)).alias("high_event"))
 
-    ``cuts_from`` is a cheaper table with the same arrival column to draw the range
-    cuts from (e.g. the raw input of an expensive parse); the cuts only balance
-    the ranges, any sample of the arrival axis gives exact results.
-    """
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    source = cuts_from if cuts_from is not None else df
-    probs = [i / parts for i in range(1, parts)]
-    q = F.percentile_approx(_arrival_key(source, arrival_col), probs, 10 * parts)
-    cuts = source.select(q.alias("q")).first()["q"] or []
-    inner = sorted(set(c for c in cuts if c is not None)) or [0.0]   # at least one cut, even when empty
-    splits = [float("-inf")] + inner + [float("inf")]
-    per_arrival = (df.groupBy(arrival_col).agg(F.max(event_col).alias("_arrival_max"))
-                   .withColumn("_key", _arrival_key(df, arrival_col)))
-    ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_part",
-                        handleInvalid="keep").transform(per_arrival)
 
-    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = (ranged.groupBy("_part").agg(F.max("_arrival_max").alias("_part_max"))
-              .select("_part", F.max("_part_max").over(earlier_parts).alias("_before")))
-
-    earlier_rows = (Window.partitionBy("_part").orderBy(arrival_col)
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    # ``prefix`` has one row per range, a number fixed by ``num_partitions``.
-    marked = ranged.join(F.broadcast(prefix), "_part")
-    return marked.select(
-        arrival_col,
-        F.greatest(F.col("_before"), F.max("_arrival_max").over(earlier_rows)).alias("high_event"))
-
-
-def late_rows(df: DataFrame, arrival_col: str, event_col: str, delay: int = 0,
-              num_partitions: int | None = None, cuts_from: DataFrame | None = None) -> DataFrame:
+def late_rows(df: DataFrame, arrival_col: str, event_col: str, delay: int = 0, length: int = RANGE) -> DataFrame:
     """Rows of ``df`` whose event time is below the high-water mark minus ``delay``,
     with the mark in ``high_event``.  Repeated rows each appear."""
-    marks = arrival_high_water(df, arrival_col, event_col, num_partitions, cuts_from)
-    return (df.join(marks, arrival_col)
-              .filter(F.col(event_col) < F.col("high_event") - F.lit(delay)))
+    marks = arrival_high_water(df, arrival_col, event_col, length)
+    return df.join(marks, arrival_col).filter(F.col(event_col) < F.col("high_event") - F.lit(delay))

@@ -217,12 +217,12 @@ def export_latest_items(behaviors: DataFrame, client_factory) -> None:
     write_key_values(latest_item_per_user(behaviors), client_factory)
 
 
-def late_behavior_rows(behaviors: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def late_behavior_rows(behaviors: DataFrame) -> DataFrame:
     """Rows whose ``ts`` is below the greatest ``ts`` of rows received strictly earlier.
 
     Columns: user_id, item_id, behavior, ts, received_at, high_ts, lateness_s.
     """
-    late = late_rows(behaviors, "received_at", "ts", delay=0, num_partitions=num_partitions)
+    late = late_rows(behaviors, "received_at", "ts")
     return late.select("user_id", "item_id", "behavior", "ts", "received_at",
                        F.col("high_event").alias("high_ts"),
                        (F.col("high_event") - F.col("ts")).alias("lateness_s"))

@@ -141,13 +141,10 @@ def latest_order_per_user(orders: DataFrame) -> DataFrame:
                       "order_count")
 
 
-def late_orders(orders: DataFrame, delay_ms: int = 5000, num_partitions: int | None = None,
-                messages: DataFrame | None = None) -> DataFrame:
+def late_orders(orders: DataFrame, delay_ms: int = 5000) -> DataFrame:
     """Orders whose timestamp is more than ``delay_ms`` behind the greatest timestamp of
-    orders that reached the topic strictly earlier.  ``messages`` (the raw topic rows),
-    when given, supplies the arrival-time cuts without re-parsing the orders."""
-    late = late_rows(orders, "msg_time", "ts_ms", delay=delay_ms, num_partitions=num_partitions,
-                     cuts_from=messages)
+    orders that reached the topic strictly earlier."""
+    late = late_rows(orders, "msg_time", "ts_ms", delay=delay_ms)
     return late.select("msg_partition", "msg_offset", "user_id", "ts_ms",
                        F.col("high_event").alias("high_ts_ms"),
                        (F.col("high_event") - F.col("ts_ms")).alias("lateness_ms"))
@@ -265,9 +262,7 @@ def latest_order_per_user_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_orders_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    messages = _messages(spark, base_dir)
-    return late_orders(valid_orders(classify_orders(messages)),
-                       messages=messages.filter(F.col("topic") == "orders"))
+    return late_orders(_orders(spark, base_dir))
 
 
 def publish_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:

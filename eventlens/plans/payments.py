@@ -10,7 +10,7 @@ per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import utc_day_from_seconds
@@ -20,6 +20,19 @@ PAY_TIMEOUT_S = 900
 RECEIPT_WAIT_S = 300
 
 
+def first_payment_times(order_log: DataFrame) -> DataFrame:
+    """Per order with a create event: create_ts and first_pay_ts (null if never paid).
+
+    Only fixed-width values are aggregated, so this runs as a hash aggregate.
+    """
+    def earliest(kind: str) -> Column:
+        return F.min(F.when(F.col("event_type") == kind, F.col("ts")))
+
+    per = order_log.filter(F.col("event_type").isin("create", "pay")).groupBy("order_id").agg(
+        earliest("create").alias("create_ts"), earliest("pay").alias("first_pay_ts"))
+    return per.filter(F.col("create_ts").isNotNull())
+
+
 def order_settlement(order_log: DataFrame) -> DataFrame:
     """Per order with a create event: create_ts and its first payment.
 
@@ -37,10 +50,8 @@ def order_settlement(order_log: DataFrame) -> DataFrame:
 
 def order_pay_timeout(order_log: DataFrame, timeout_s: int = PAY_TIMEOUT_S) -> DataFrame:
     """Orders not paid within ``timeout_s`` of creation: order_id, create_ts, first_pay_ts (null if never)."""
-    s = order_settlement(order_log)
-    first = F.col("_pay.ts")
-    return (s.filter(first.isNull() | (first > F.col("create_ts") + timeout_s))
-             .select("order_id", "create_ts", first.alias("first_pay_ts")))
+    first = F.col("first_pay_ts")
+    return first_payment_times(order_log).filter(first.isNull() | (first > F.col("create_ts") + timeout_s))
 
 
 def order_paid_in_time(order_log: DataFrame, timeout_s: int = PAY_TIMEOUT_S) -> DataFrame:
@@ -55,8 +66,8 @@ def pay_delay_quantiles(order_log: DataFrame, accuracy: int = 10000) -> DataFram
     """One row: orders with a create and a pay event, and approximate p50/p90/p99 of
     first pay ts minus create ts.  ``percentile_approx`` keeps a bounded sketch per
     task and returns delays that occur, each within rank error n / ``accuracy``."""
-    s = order_settlement(order_log).filter(F.col("_pay").isNotNull())
-    delay = F.col("_pay.ts") - F.col("create_ts")
+    s = first_payment_times(order_log).filter(F.col("first_pay_ts").isNotNull())
+    delay = F.col("first_pay_ts") - F.col("create_ts")
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
     return s.agg(F.count(F.lit(1)).alias("order_count"), q.alias("_q")).select(
         "order_count", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p90_s"),

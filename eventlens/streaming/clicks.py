@@ -6,9 +6,7 @@ that no earlier batch listed are appended under the batch id, so each entry is
 emitted once, in the batch where its count reaches the limit.  The listed
 entries form a small table (only offending groups), read back each batch.
 
-No click is dropped for lateness by default, so count state is kept for every
-group; ``retention`` bounds it by a watermark on event time when set, at the
-price of ignoring clicks older than that.
+No click is dropped for lateness, so count state is kept for every group.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.functions.time import event_time_from_seconds, utc_day_from_seconds
+from eventlens.functions.time import utc_day_from_seconds
 from eventlens.sinks.tables import BATCH_COLUMN, read_batches, write_batch
 from eventlens.streaming.runner import start_batches
 
@@ -25,13 +23,8 @@ BLACKLIST_SCHEMA = "day date, user_id bigint, ad_id bigint"
 
 
 def ad_click_blacklist_stream(clicks: DataFrame, output: str, checkpoint: str, limit: int = 100,
-                              retention: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    events = clicks
-    keys = [utc_day_from_seconds("ts").alias("day"), "user_id", "ad_id"]
-    if retention:
-        events = clicks.withColumn("event_time", event_time_from_seconds("ts")).withWatermark("event_time", retention)
-        keys = [F.window("event_time", "1 day").alias("_w")] + keys
-    counts = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
+                              trigger: dict | None = None) -> StreamingQuery:
+    counts = clicks.groupBy(utc_day_from_seconds("ts").alias("day"), "user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -28,7 +28,13 @@ RECONCILE_SCHEMA = ("status string, tx_id string, order_id bigint, pay_ts bigint
 
 
 def order_pay_timeout_stream(order_log: DataFrame, output: str, checkpoint: str, timeout_s: int = 900,
-                             delay: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
+                             delay: str = "1 minute", early: str = "1 hour",
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Report each order that isn't paid in time, once its wait has passed.
+
+    Payments stamped up to ``early`` before their order still settle it; that long, unmatched
+    payments are kept.
+    """
     events = order_log.withColumn("event_time", event_time_from_seconds("ts"))
     creates = (events.filter(F.col("event_type") == "create")
                .withWatermark("event_time", delay)
@@ -36,7 +42,7 @@ def order_pay_timeout_stream(order_log: DataFrame, output: str, checkpoint: str,
                .select("order_id", F.col("ts").alias("create_ts"), F.col("event_time").alias("create_time")))
     pays = (events.filter(F.col("event_type") == "pay").withWatermark("event_time", delay)
             .select(F.col("order_id").alias("pay_order_id"), F.col("event_time").alias("pay_time")))
-    cond = F.expr(f"""pay_order_id = order_id AND pay_time >= create_time - INTERVAL {delay}
+    cond = F.expr(f"""pay_order_id = order_id AND pay_time >= create_time - INTERVAL {early}
                       AND pay_time <= create_time + INTERVAL {timeout_s} SECONDS""")
     timed_out = (creates.join(pays, cond, "leftOuter").filter(F.col("pay_order_id").isNull())
                  .select("order_id", "create_ts", (F.col("create_ts") + timeout_s).alias("deadline_ts")))

@@ -62,6 +62,6 @@ def test_lateness_equals_brute_force_prefix_maximum(spark):
         if earlier and e < max(earlier) - 3:
             want.append((a, e, max(earlier)))
     for parts in (1, 3, 16):
-        got = sorted(tuple(r) for r in late_rows(df, "arrival", "event", delay=3, num_partitions=parts)
+        got = sorted(tuple(r) for r in late_rows(df, "arrival", "event", delay=3, length=parts)
                      .select("arrival", "event", "high_event").collect())
         assert got == sorted(want), parts

@@ -3,7 +3,8 @@
 All text on a page is grouped by its path of tags from the root.  Content paths carry long runs of
 text with punctuation; menus, notices and footers carry many short ones.  Both ratios are smoothed
 over neighbouring paths in page order, fused into one weight, and the paths whose weight reaches a
-threshold, relative to the page's best, are content.  Names that always mark other parts of a page
+threshold, relative to the page's best, are content.  Being in an element marked as the article adds
+to the weight, so short lists and tables in it stay.  Names that always mark other parts of a page
 rule a path out beforehand.
 """
 
@@ -11,6 +12,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,31 +21,40 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>|<[!?][^>]*>|[^<]+|<", re.S)
+TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*>|[^<]+|<""", re.S)
 #: Elements whose content is not page text; it ends only at their own end tag.
 RAW = frozenset({"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"})
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that don't divide a block of text.
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
-                   "span strike strong sub sup time tt u var wbr".split())
+INLINE = RAW | frozenset("a abbr acronym audio b bdi bdo big br canvas cite code data del dfn em font i img input ins kbd label "
+                         "map mark nobr object picture q rb rp rt ruby s samp small span strike strong sub sup time tt u "
+                         "var video wbr".split())
+#: Elements that end an open one of their own kind, unless one of these was opened in between.
+SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"}}
 #: Elements and names of classes, ids and roles that mark parts other than the article.
-ASIDE = frozenset("nav header footer aside form button select menu dialog head figure fieldset".split())
-NAMES = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?\b(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|"""
-                   r"""complementary|contentinfo|cookies?|consent|disqus|footer|header|menu|modal|nav|navbar|navigation|"""
-                   r"""newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|widget)\b""", re.I)
+ASIDE = frozenset("nav header footer aside form button select menu dialog head fieldset".split())
+NAMES = re.compile(r"""(?:^|[\s"'])(?:class|id|role)\s*=\s*["']?[^"'>]*?\b(?:ads?|adverts?|advertisement|banner|breadcrumbs?|"""
+                   r"""comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|menu|modal|nav|navbar|"""
+                   r"""navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|"""
+                   r"""sponsor(?:ed)?|subscribe|widget)\b""", re.I)
+#: Elements that hold the article, whatever their classes say of the page's layout.
+WHOLE = frozenset({"html", "body", "article", "main"})
 ARTICLE = frozenset({"article", "main"})
 #: Content paths have at least this part of the best path's weight.
 THRESHOLD = 0.08
+#: What it adds to a path's weight to be in an element marked as the article, if it isn't mostly links.
+MARKED = 0.1
 STOPS = re.compile(r"[.,;:!?…。，、！？؟।]")
 
 
 @dataclass
 class Block:
-    """A run of text between tags that divide blocks, and its path from the root."""
+    """A run of text between tags that divide blocks, and the number of its path from the root."""
 
-    path: tuple[str, ...]
+    path: int
     text: str
     linked: int
+    marked: bool
 
 
 def blocks(page: str) -> list[Block]:
@@ -50,55 +62,65 @@ def blocks(page: str) -> list[Block]:
 
     If the page has ``article`` or ``main`` elements with text, only their blocks are returned.
     """
-    found, inside = [], []
-    stack: list[tuple[str, bool, bool]] = []  # name, whether ruled out, whether within an article
+    found: list[Block] = []
+    paths: dict[tuple[int, str], int] = {}
+    # name, path, whether ruled out, whether within an article, whether within a link
+    stack: list[tuple[str, int, bool, bool, bool]] = [("", -1, False, False, False)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = 0
 
     def close() -> None:
         nonlocal parts, linked
-        if not parts:
-            return
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text and not (stack and stack[-1][1]):
-            path = tuple(name for name, _, _ in stack if name not in INLINE)
-            found.append(Block(path, text, linked))
-            inside.append(bool(stack and stack[-1][2]))
+        text = " ".join("".join(parts).split())
+        if text:
+            found.append(Block(stack[-1][1], text, linked, stack[-1][3]))
         parts, linked = [], 0
 
+    def end(name: str, within: Collection[str] = ()) -> None:
+        """End the last open element of that name and all in it, unless one of ``within`` is nearer."""
+        if opened[name]:
+            depth = next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name or stack[k][0] in within)
+            if stack[depth][0] == name:
+                opened.subtract(x[0] for x in stack[depth:])
+                del stack[depth:]
+
     at = 0
     while m := TOKEN.match(page, at):
         at = m.end()
         name = m[2]
         if name is None:
-            if page[m.start()] != "<" or m.end() - m.start() == 1:
-                parts.append(m[0])
-                if any(x[0] == "a" for x in stack[-4:]):
-                    linked += len(m[0])
+            if (m[0][0] != "<" or len(m[0]) == 1) and not stack[-1][2]:
+                parts.append(html.unescape(m[0]))
+                linked += len(m[0]) * stack[-1][4]
             continue
         name = name.lower()
         if name not in INLINE:
             close()
-        elif name == "br":
+        elif name == "br" and not stack[-1][2]:
             parts.append(" ")
         if m[1]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+            end(name)
         elif name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            last = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            at = last.end() if last else len(page)
         elif name not in VOID and not m[3].endswith("/"):
-            if name == "p":  # a new paragraph ends the last one and what was left open in it
-                depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in INLINE), None)
-                if depth is not None and stack[depth][0] == "p":
-                    del stack[depth:]
-            _, out, main = stack[-1] if stack else ("", False, False)
+            if name in SIBLINGS:
+                end(name, SIBLINGS[name])
+            elif name not in INLINE and opened["p"]:  # a new block ends a paragraph and what was left open in it
+                depth = next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in INLINE)
+                if stack[depth][0] == "p":
+                    end("p")
+            _, path, out, main, link = stack[-1]
             # a heading block within an article is part of it
-            out = out or name in ASIDE and not (main and name == "header") or bool(m[3] and NAMES.search(m[3]))
-            stack.append((name, out, main or name in ARTICLE))
+            out = (out or name in ASIDE and not (main and name == "header")
+                   or name not in WHOLE and bool(m[3] and NAMES.search(m[3])))
+            if name not in INLINE:
+                path = paths.setdefault((path, name), len(paths))
+            stack.append((name, path, out, main or name in ARTICLE, link or name == "a"))
+            opened[name] += 1
     close()
-    return [b for b, main in zip(found, inside) if main] if any(inside) else found
+    return [b for b in found if b.marked] or found
 
 
 def main_text(page: str | None) -> str:
@@ -113,23 +135,24 @@ def main_text(page: str | None) -> str:
     return "\n".join(b.text for b in all_blocks if weight[b.path] >= THRESHOLD)
 
 
-def path_weights(all_blocks: list[Block]) -> dict[tuple[str, ...], float]:
-    """The fused weight of each tag path, from 0 to 1, 1 being the page's best."""
+def path_weights(all_blocks: list[Block]) -> dict[int, float]:
+    """The fused weight of each tag path, relative to the page's best."""
     paths = list(dict.fromkeys(b.path for b in all_blocks))
     if not paths:
         return {}
     place = {p: i for i, p in enumerate(paths)}
-    runs, length, stops, linked = np.zeros((4, len(paths)))
+    runs, length, stops, linked, marked = np.zeros((5, len(paths)))
     for b in all_blocks:
         i = place[b.path]
         runs[i] += 1
         length[i] += len(b.text)
         stops[i] += len(STOPS.findall(b.text))
         linked[i] += min(b.linked, len(b.text))
+        marked[i] = b.marked
     text_ratio = (length - linked) / runs
     stop_ratio = stops / runs
     fused = np.sqrt(_smooth(text_ratio) * (_smooth(stop_ratio) + 0.1))
-    return dict(zip(paths, fused / (fused.max() or 1)))
+    return dict(zip(paths, fused / (fused.max() or 1) + MARKED * marked * (2 * linked < length)))
 
 
 def _smooth(ratio: np.ndarray) -> np.ndarray:

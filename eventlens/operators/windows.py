@@ -17,7 +17,7 @@ what lets the state store evict a window once the watermark passes its end.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ from pyspark.sql.types import LongType
 
 from eventlens.functions.time import window_end_ms
 
+#: A function that aggregates a column, and the column.
+Aggregate = tuple[Callable[[str | Column], Column], str | Column]
+
 _UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
 
 
@@ -96,25 +99,32 @@ def windowed_agg(df: DataFrame, time_col: str | Column, keys: Sequence[str | Col
     return grouped.select(window_end_ms("window").alias("window_end_ms"), *rest, "window")
 
 
-def sliding_counts(df: DataFrame, time_col: str | Column, keys: Sequence[str], size: str, slide: str,
-                   name: str = "count", weight: str | None = None) -> DataFrame:
-    """Rows (or sums of ``weight``) per sliding window and keys: ``window_end_ms, *keys, name``.
-
-    When the slide divides the size, rows are first counted per tumbling pane of
-    one slide and the pane counts are then summed over the size / slide panes of
-    each window ("No pane, no gain", Li et al., SIGMOD Record 2005).  The fan-out
-    into overlapping windows then multiplies partial counts rather than events,
-    so a key with many events per pane costs one row per pane and task.
-    Otherwise the windows are expanded directly from the rows.
+def sliding_agg(df: DataFrame, time_col: str | Column, keys: Sequence[str], aggs: Mapping[str, Aggregate],
+                size: str, slide: str) -> DataFrame:
+    """Mergeable aggregates per sliding window and keys: ``window_end_ms, *keys`` and the names of ``aggs``.
+
+    Each aggregate is a function that also merges its own results (``F.sum``, ``F.min``, ``F.max``), with
+    its input.  When the slide divides the size, rows are first aggregated per tumbling pane of one slide
+    and the panes then per window ("No pane, no gain", Li et al., SIGMOD Record 2005).  Panes are brought
+    together by key before they fan out into the size / slide windows that hold them, so the copies are
+    never shuffled, and a key with many events costs one row per pane.  Otherwise the windows are
+    expanded directly from the rows.
     """
     tcol = _as_col(time_col)
-    value = F.lit(1).cast("bigint") if weight is None else F.col(weight)
     sizes = _integer_windows(df, size, slide)
     if sizes is None:
-        return windowed_agg(df, tcol, list(keys), [F.sum(value).alias(name)], size, slide).drop("window")
+        return windowed_agg(df, tcol, list(keys), [how(value).alias(name) for name, (how, value) in aggs.items()],
+                            size, slide).drop("window")
     size_ms, slide_ms = sizes
     panes = (df.groupBy(pane_end_ms(_millis(df, tcol), slide_ms).alias("_pane_end"), *keys)
-             .agg(F.sum(value).alias("_pane_total")))
+             .agg(*[how(value).alias(name) for name, (how, value) in aggs.items()]))
     ends = window_ends_ms(F.col("_pane_end"), size_ms, slide_ms)
-    return (panes.withColumn("window_end_ms", F.explode(ends))
-            .groupBy("window_end_ms", *keys).agg(F.sum("_pane_total").alias(name)))
+    return (panes.repartition(*keys).withColumn("window_end_ms", F.explode(ends))
+            .groupBy("window_end_ms", *keys).agg(*[how(name).alias(name) for name, (how, _) in aggs.items()]))
+
+
+def sliding_counts(df: DataFrame, time_col: str | Column, keys: Sequence[str], size: str, slide: str,
+                   name: str = "count", weight: str | None = None) -> DataFrame:
+    """Rows (or sums of ``weight``) per sliding window and keys: ``window_end_ms, *keys, name``."""
+    value = F.lit(1).cast("bigint") if weight is None else F.col(weight)
+    return sliding_agg(df, time_col, keys, {name: (F.sum, value)}, size, slide)

@@ -20,7 +20,7 @@ from eventlens.functions.json import order_json
 from eventlens.functions.time import utc_day_from_millis
 from eventlens.operators.lateness import late_rows
 from eventlens.operators.topn import top_n
-from eventlens.operators.windows import windowed_agg
+from eventlens.operators.windows import sliding_agg, windowed_agg
 from eventlens.sinks.topics import write_topic
 from eventlens.sources.orders import (MESSAGE_KEY, classify_orders, distinct_messages,
                                       rejected_orders, valid_orders)
@@ -39,9 +39,9 @@ def _window_totals(orders: DataFrame, size: str, slide: str, by_arrival: bool) -
     """
     time_col = F.col("msg_time") if by_arrival else F.col("ts_ms")
     first_key = "msg_time" if by_arrival else "ts_ms"
-    return windowed_agg(orders, time_col, ["user_id"],
-                        [F.sum("price").alias("total_price"), F.count(F.lit(1)).alias("order_count"),
-                         F.min(first_key).alias("_first_at")], size, slide).drop("window")
+    return sliding_agg(orders, time_col, ["user_id"],
+                       {"total_price": (F.sum, "price"), "order_count": (F.sum, F.lit(1).cast("bigint")),
+                        "_first_at": (F.min, first_key)}, size, slide)
 
 
 def _first_orders(orders: DataFrame, by_arrival: bool) -> DataFrame:

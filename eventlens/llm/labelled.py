@@ -20,10 +20,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: dict[i
     ``allowed`` is a condition on ``doc_id`` that rows used for fitting must meet.  The chosen ids,
     whose number is bounded, are sent to the documents; texts are never shuffled.
     """
-    rows = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
-    if allowed is not None:
-        rows = rows.where(allowed)
-    rows = rows.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id")
+    rows = _labelled(labels, label, allowed).orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = None
     for value, n in most.items():
         part = rows.where(F.col("label") == value).limit(n)
@@ -37,6 +34,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: dict[i
     return found
 
 
+def rows_per_sampled(labels: DataFrame, label: str, most: dict[int, int], allowed: Column | None = None) -> dict[int, float]:
+    """How many rows each one that ``labelled_sample`` chooses stands for, by value of ``label``."""
+    counts = dict(map(tuple, _labelled(labels, label, allowed).where(F.col("label").isin(*most)).groupBy("label").count().collect()))
+    return {value: max(1.0, counts.get(value, 0) / n) for value, n in most.items()}
+
+
+def _labelled(labels: DataFrame, label: str, allowed: Column | None) -> DataFrame:
+    rows = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
+    return (rows if allowed is None else rows.where(allowed)).where("doc_id is not null")
+
+
 def without_repeats(texts: list[str]) -> list[str]:
     """The texts without words in runs of three that an earlier text has too.
 

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.labelled import labelled_sample, without_repeats
+from eventlens.llm.labelled import labelled_sample, rows_per_sampled, without_repeats
 from eventlens.llm.tokens import SPACED, words_of
 
 #: Words in a window, and the lengths in bytes of the substrings that dictionaries are trained on.
@@ -93,15 +93,17 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return _made[content]
 
 
-def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
+def fit(toxic: list[str], ordinary: list[str], odds: float = 1.0) -> ToxicityModel:
     """Train both dictionaries on every other text and calibrate the weights on the rest.
 
+    ``odds`` is how much likelier toxic texts are where scores are used than among these.
     Words in repeated passages don't count for the dictionaries: they would look like signs of toxicity.
     """
     model = _dictionaries(without_repeats(toxic[::2]), without_repeats(ordinary[::2]))
     texts = pa.array(toxic[1::2] + ordinary[1::2], pa.string())
     truth = np.arange(len(texts)) < len(toxic[1::2])
     model.weights = _logistic(model.features(texts), truth.astype(float))
+    model.weights[0] += np.log(odds)
     return model
 
 
@@ -156,14 +158,17 @@ def toxicity_score(docs: DataFrame, labels: DataFrame, allowed: Column | None =
     """Fit on labelled documents and return a function that scores a text column from 0 to 1.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0); ``allowed`` is a condition on ``doc_id`` that
-    rows used for fitting must meet, and ``sample`` bounds their number by label.  Only texts enter
-    a score.  Null, empty and blank texts get the score of a text without any sign of toxicity.
+    rows used for fitting must meet, and ``sample`` bounds their number by label.  Scores follow the
+    shares of both labels among all those rows, however many are used.  Only texts enter a score.
+    Null, empty and blank texts get the score of a text without any sign of toxicity.
     Without labelled rows of both kinds there is nothing to learn, and fitting raises ValueError.
     """
-    texts = labelled_sample(docs, labels, "toxic", sample or SAMPLE, allowed)
+    sizes = sample or SAMPLE
+    texts = labelled_sample(docs, labels, "toxic", sizes, allowed)
     if min(map(len, texts.values())) < 2:
         raise ValueError("at least two labelled documents of each kind are needed")
-    model = docs.sparkSession.sparkContext.broadcast(fit(texts[1], texts[0]))
+    stands_for = rows_per_sampled(labels, "toxic", sizes, allowed)
+    model = docs.sparkSession.sparkContext.broadcast(fit(texts[1], texts[0], stands_for[1] / stands_for[0]))
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:

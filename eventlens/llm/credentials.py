@@ -8,9 +8,9 @@ like one: nested lengths that add up, a key file's marker, or a signed token's h
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,8 +22,14 @@ KINDS = ("assign", "access", "hex", "der", "openssh", "token")
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
+#: What may stand between the lines of a key: real or escaped line breaks, and indents.
+BREAK = re.compile(r"(?:(?:\\+[rn]|\\?\r?\n)[ \t]*)+")
 #: Base64 may be broken into lines, as in key files.
-BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+BASE64 = re.compile(rf"[A-Za-z0-9+/]{{40,}}(?:{BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
+#: How private keys begin in Base64: a sequence of any length that opens with version 0 or 1, or a key file's marker.
+BEGINNING = re.compile(r"M(?:[A-H][AEIMQUYcgkosw048]CAQ[AE]|I[GH].AgE[AB]|I[I-L]..[AQgw]IBA)|b3BlbnNzaC1r")
+#: Characters of the longest sequence that begins like that.
+LONGEST = 87_388
 LONG_HEX = re.compile(r"(?:[0-9a-f]{2}){32,}|(?:[0-9A-F]{2}){32,}")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 SPANS = ArrayType(StructType().add("kind", StringType()).add("start", LongType()).add("end", LongType()))
@@ -46,32 +52,61 @@ def spans(text: str | None) -> list[tuple[int, int, int]]:
 
 def _confirmed(text: str) -> Iterator[tuple[int, int, int]]:
     for m in BASE64.finditer(text):
-        # other text may run into a candidate, so also try where known encodings begin
-        for start in sorted({m.start(), *(m.start() + k.start() for k in re.finditer("MII|MC4CAQ|b3BlbnNzaC1r", m[0]))}):
-            if kind := _key_kind(_decoded(text[start:m.end()])):
-                yield start, m.end(), KINDS.index(kind)
-                break
+        yield from _keys(m[0], m.start())
     for m in LONG_HEX.finditer(text):
-        if kind := _key_kind(bytes.fromhex(m[0])):
-            yield m.start(), m.end(), KINDS.index(kind)
+        data = bytes.fromhex(m[0])
+        if key := _key(data):
+            yield m.start(), m.start() + 2 * key[1], KINDS.index(key[0])
     if "eyJ" in text:
         for m in TOKEN.finditer(text):
             if _is_token(m[0]):
                 yield m.start(), m.end(), KINDS.index("token")
 
 
-def _decoded(text: str) -> bytes:
-    text = re.sub(r"[\r\n=]", "", text)
-    try:
-        return base64.b64decode(text[:len(text) - (len(text) % 4 == 1)] + "=" * (-len(text) % 4 % 3))
-    except binascii.Error:
-        return b""
+def _keys(candidate: str, at: int) -> Iterator[tuple[int, int, int]]:
+    """The keys in a run of Base64 that begins at ``at``; other text may run into them on either side."""
+    chars = BREAK.sub("", candidate).rstrip("=")
+    lines: list[tuple[int, int]] = []  # where each line begins, without and with the breaks before it
+    done = 0
+    for start in sorted({0, *(k.start() for k in BEGINNING.finditer(chars))}):
+        short = start and chars[start] == "M"
+        if start < done or not (key := _key(_decoded(chars[start:start + LONGEST] if short else chars[start:]))):
+            continue
+        if not lines:
+            lines.append((0, 0))
+            for gap in BREAK.finditer(candidate):
+                lines.append((lines[-1][0] + gap.start() - lines[-1][1], gap.end()))
+        kind, size = key
+        done = start + (size * 4 + 2) // 3
+        first, last = (lines[bisect_right(lines, (n, len(candidate))) - 1] for n in (start, done - 1))
+        end = last[1] + done - last[0]
+        end += len(re.match("={0,2}", candidate[end:end + 2])[0])
+        yield at + first[1] + start - first[0], at + end, KINDS.index(kind)
+
+
+def _decoded(chars: str) -> bytes:
+    chars = chars[:len(chars) - (len(chars) % 4 == 1)]
+    return base64.b64decode(chars + "=" * (-len(chars) % 4))
+
+
+def _key(data: bytes) -> tuple[str, int] | None:
+    """The kind of key that the data begins with, and its size in bytes."""
+    if data.startswith(b"openssh-key-v1\0"):
+        return ("openssh", _openssh_size(data)) if _strings_fit(data[15:]) else None
+    return ("der", _element(data, 0)[2]) if _is_der_key(data) else None
 
 
-def _key_kind(data: bytes) -> str | None:
-    if data.startswith(b"openssh-key-v1\0"):
-        return "openssh" if _strings_fit(data[15:]) else None
-    return "der" if _is_der_key(data) else None
+def _openssh_size(data: bytes) -> int:
+    """Where the private part ends, after as many public keys as are announced; all, if it is cut short."""
+    at, cipher = 15, b""
+    for _ in range(3):
+        size = int.from_bytes(data[at:at + 4], "big")
+        cipher, at = cipher or data[at + 4:at + 4 + size], at + 4 + size
+    keys, at = int.from_bytes(data[at:at + 4], "big"), at + 4
+    while keys >= 0 and at < len(data):
+        keys, at = keys - 1, at + 4 + int.from_bytes(data[at:at + 4], "big")
+    # these ciphers add a tag
+    return min(len(data), at + 16 * (b"gcm" in cipher or b"poly1305" in cipher))
 
 
 def _strings_fit(data: bytes) -> bool:
@@ -98,10 +133,10 @@ def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
 
 
 def _is_der_key(data: bytes) -> bool:
-    """Whether this is one sequence that opens with a small version number, followed by numbers, an
+    """Whether this begins with a sequence that opens with a small version number, followed by numbers, an
     algorithm or a key, whose lengths fill the outer one exactly: RSA, EC and PKCS#8 private keys."""
     outer = _element(data, 0)
-    if not outer or outer[0] != 0x30 or outer[2] < len(data) - 2:
+    if not outer or outer[0] != 0x30:
         return False
     tags, at = [], outer[1]
     while at < outer[2]:

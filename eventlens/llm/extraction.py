@@ -4,8 +4,8 @@ All text on a page is grouped by its path of tags from the root.  Content paths
 text with punctuation; menus, notices and footers carry many short ones.  Both ratios are smoothed
 over neighbouring paths in page order, fused into one weight, and the paths whose weight reaches a
 threshold, relative to the page's best, are content.  Being in an element marked as the article adds
-to the weight, so short lists and tables in it stay.  Names that always mark other parts of a page
-rule a path out beforehand.
+to the weight, so short lists and tables in it stay.  Names that mark other parts of a page
+rule them out beforehand, unless they turn out to be wrapped around most of its text.
 """
 
 from __future__ import annotations
@@ -31,15 +31,22 @@ INLINE = RAW | frozenset("a abbr acronym audio b bdi bdo big br canvas cite code
                          "var video wbr".split())
 #: Elements that end an open one of their own kind, unless one of these was opened in between.
 SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"}}
-#: Elements and names of classes, ids and roles that mark parts other than the article.
+#: Elements that mark parts other than the article.
 ASIDE = frozenset("nav header footer aside form button select menu dialog head fieldset".split())
-NAMES = re.compile(r"""(?:^|[\s"'])(?:class|id|role)\s*=\s*["']?[^"'>]*?\b(?:ads?|adverts?|advertisement|banner|breadcrumbs?|"""
-                   r"""comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|menu|modal|nav|navbar|"""
-                   r"""navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|"""
-                   r"""sponsor(?:ed)?|subscribe|widget)\b""", re.I)
+#: Those of them that may as well be wrapped around a whole page.
+WRAPPERS = frozenset({"form", "fieldset"})
+#: Classes, ids and roles, and whole names among them that mark other parts; ``FOREIGN`` ones never hold the article.
+NAMED = re.compile(r"""(?:^|[\s"'])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+FOREIGN = frozenset("ad ads advert adverts advertisement comment comments consent cookie cookies disqus modal popup replies".split())
+FOREIGN |= {f"{what}-{part}" for what in FOREIGN for part in "area banner bar box container list notice section slot wrapper".split()}
+NAMES = FOREIGN | frozenset("""banner breadcrumb breadcrumbs complementary contentinfo footer header menu nav navbar navigation
+    newsletter notice notices promo related share sharing sidebar site-footer site-header site-navigation social sponsor
+    sponsored subscribe widget""".split())
 #: Elements that hold the article, whatever their classes say of the page's layout.
 WHOLE = frozenset({"html", "body", "article", "main"})
 ARTICLE = frozenset({"article", "main"})
+#: The part of all text that is ruled out whatever its size.
+OUT = -1
 #: Content paths have at least this part of the best path's weight.
 THRESHOLD = 0.08
 #: What it adds to a path's weight to be in an element marked as the article, if it isn't mostly links.
@@ -49,23 +56,29 @@ STOPS = re.compile(r"[.,;:!?…。，、！？؟।]")
 
 @dataclass
 class Block:
-    """A run of text between tags that divide blocks, and the number of its path from the root."""
+    """A run of text between tags that divide blocks, and the number of its path from the root.
+
+    ``part`` is 0, or the number of the ruled-out wrapper that it is in.
+    """
 
     path: int
     text: str
     linked: int
     marked: bool
+    part: int = 0
 
 
 def blocks(page: str) -> list[Block]:
     """The page's text in blocks, without those ruled out by the names of their elements.
 
+    A wrapper that holds more text than all that isn't ruled out stays, but not what is ruled out in it.
     If the page has ``article`` or ``main`` elements with text, only their blocks are returned.
     """
     found: list[Block] = []
     paths: dict[tuple[int, str], int] = {}
-    # name, path, whether ruled out, whether within an article, whether within a link
-    stack: list[tuple[str, int, bool, bool, bool]] = [("", -1, False, False, False)]
+    # name, path, ruled-out part (0: none, OUT: one that can't hold the article), whether within an article, within a link
+    stack: list[tuple[str, int, int, bool, bool]] = [("", -1, 0, False, False)]
+    wrappers = owner = 0
     opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = 0
@@ -74,7 +87,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal parts, linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append(Block(stack[-1][1], text, linked, stack[-1][3]))
+            found.append(Block(stack[-1][1], text, linked, stack[-1][3], owner))
         parts, linked = [], 0
 
     def end(name: str, within: Collection[str] = ()) -> None:
@@ -90,14 +103,17 @@ def blocks(page: str) -> list[Block]:
         at = m.end()
         name = m[2]
         if name is None:
-            if (m[0][0] != "<" or len(m[0]) == 1) and not stack[-1][2]:
+            if (m[0][0] != "<" or len(m[0]) == 1) and stack[-1][2] != OUT:
+                if stack[-1][2] != owner:  # what was left open in an inline element ended with it
+                    close()
+                    owner = stack[-1][2]
                 parts.append(html.unescape(m[0]))
                 linked += len(m[0]) * stack[-1][4]
             continue
         name = name.lower()
         if name not in INLINE:
             close()
-        elif name == "br" and not stack[-1][2]:
+        elif name == "br" and stack[-1][2] != OUT:
             parts.append(" ")
         if m[1]:
             end(name)
@@ -111,18 +127,44 @@ def blocks(page: str) -> list[Block]:
                 depth = next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in INLINE)
                 if stack[depth][0] == "p":
                     end("p")
-            _, path, out, main, link = stack[-1]
+            _, path, part, main, link = stack[-1]
+            names = _names(m[3]) if name not in WHOLE and part != OUT else frozenset()
+            if name == "main" or name == "article" and part != OUT and any(x[0] in WRAPPERS and x[2] == part for x in stack):
+                part = 0
             # a heading block within an article is part of it
-            out = (out or name in ASIDE and not (main and name == "header")
-                   or name not in WHOLE and bool(m[3] and NAMES.search(m[3])))
+            elif part != OUT and (name in ASIDE and not (main and name == "header") or names):
+                if name in ASIDE - WRAPPERS or names & FOREIGN or name in INLINE:
+                    part = OUT
+                else:
+                    part = wrappers = wrappers + 1
             if name not in INLINE:
                 path = paths.setdefault((path, name), len(paths))
-            stack.append((name, path, out, main or name in ARTICLE, link or name == "a"))
+            stack.append((name, path, part, main or name in ARTICLE, link or name == "a"))
             opened[name] += 1
     close()
+    found = _kept(found)
     return [b for b in found if b.marked] or found
 
 
+def _names(attributes: str) -> frozenset[str]:
+    """The element's classes, id and role that mark parts other than the article."""
+    return NAMES.intersection(n for m in NAMED.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split())
+
+
+def _kept(found: list[Block]) -> list[Block]:
+    """Blocks that aren't ruled out, and those of wrappers with more text outside links than all of these."""
+    size: Counter[int] = Counter()
+    for b in found:
+        size[b.part] += len(b.text) - min(b.linked, len(b.text))
+    total, kept = size.pop(0, 0), {0}
+    for part, n in size.most_common():
+        if n <= total:
+            break
+        kept.add(part)
+        total += n
+    return [b for b in found if b.part in kept]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, one to a line, white space within them folded.
 

@@ -21,7 +21,7 @@ from eventlens.llm.scratch import written
 #: Most vectors used for fitting, neighbours in the sample's graph, and vectors in a part (aimed at).
 SAMPLE, DEGREE, PART_SIZE, MOST_PARTS = 12_000, 10, 1500, 256
 #: Share of a sampled query's true neighbours that its parts must hold.
-RECALL = 0.94
+RECALL = 0.97
 #: Vectors and queries that meet in one task at a time.
 CELL_VECTORS, CELL_QUERIES = 16_384, 4096
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.labelled import labelled_sample
+from eventlens.llm.labelled import labelled_sample, rows_per_sampled
 from eventlens.llm.tokens import SPACED, byte_class, words_of
 
 FEATURES = ("log_words", "word_bytes", "symbols", "stops", "digits", "capitals", "other_letters",
@@ -156,8 +156,9 @@ def quality_score(docs: DataFrame, labels: DataFrame, allowed: Column | None = N
     """Fit on labelled documents and return a function that scores a text column from 0 to 1.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 or 0); ``allowed`` is a condition on ``doc_id`` that
-    rows used for fitting must meet, and ``sample`` bounds their number by label.  Only texts enter
-    a score.  Null, empty and blank texts all get the score of a text whose features are 0.
+    rows used for fitting must meet, and ``sample`` bounds their number by label.  Scores follow the
+    shares of both labels among all those rows, however many are used.  Only texts enter a score.
+    Null, empty and blank texts all get the score of a text whose features are 0.
     Without labelled rows of both kinds there is nothing to learn, and fitting raises ValueError.
     """
     sizes = sample or SAMPLE
@@ -165,7 +166,10 @@ def quality_score(docs: DataFrame, labels: DataFrame, allowed: Column | None = N
     if not all(texts.values()):
         raise ValueError("labelled documents of both kinds are needed")
     x = describe(pa.array(texts[1] + texts[0], pa.string()))
-    model = docs.sparkSession.sparkContext.broadcast(fit(x, np.repeat([1.0, 0.0], [len(texts[1]), len(texts[0])])))
+    found = [len(texts[1]), len(texts[0])]
+    stands_for = rows_per_sampled(labels, "quality", sizes, allowed)
+    weight = np.repeat([stands_for[1], stands_for[0]], found)
+    model = docs.sparkSession.sparkContext.broadcast(fit(x, np.repeat([1.0, 0.0], found), weight / weight.mean()))
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:

@@ -23,11 +23,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of similar ones.
 
-    Documents without words are similar to nothing and stay, as do those without an id.
+    Documents without words are similar to nothing and stay, as do those without an id.  Where an id
+    is repeated with other texts, each text is a document of its own; all but one of them come after
+    other documents in their groups.  Rows whose id and text are both equal count once.
     """
-    groups = similarity.similar_documents(docs)
-    first = groups.where("component_id = doc_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    known, text_hash = docs.where("doc_id is not null"), F.xxhash64("text")
+    repeated = written(known.groupBy("doc_id").agg(F.min(text_hash).alias("_first"), F.max(text_hash).alias("_last"))
+                       .where("_first <> _last").select("doc_id", "_first"), "repeated-ids")
+    own_key = F.xxhash64("doc_id", text_hash).bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    keyed = known.join(repeated, "doc_id", "left").withColumn(
+        "_key", F.when(F.col("_first") != text_hash, own_key).otherwise(F.col("doc_id")))
+    groups = similarity.similar_documents(keyed, doc_id="_key")
+    first = groups.where("component_id = doc_id").select(F.col("doc_id").alias("_key")).distinct()
+    kept = keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"])
     return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 

@@ -6,11 +6,13 @@ document, page or match, with digests in place of long texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import (archives, contamination, credentials, extraction, neighbours, pieces, quality, repeats,
-                           similarity, toxicity)
+                           similarity, token_files, toxicity)
 from eventlens.llm.scratch import scratch_path
 
 
@@ -111,3 +113,15 @@ def quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
     score = quality.quality_score(docs, _table(spark, base_dir, "labels"), allowed=~held_out)
     return docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def token_files_job(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write every document's token ids to packed files, read these back and report where each document is.
+
+    ``tokenizer`` is the path of a tokenizer's JSON file; by default, ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``.
+    """
+    path = scratch_path(spark, "token-files")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(_table(spark, base_dir, "documents"), path, tokenizer)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from eventlens.llm.tokens import text_bytes
 #: Ids in a block, a multiple of 8.
 BLOCK = 1 << 16
 #: Bytes of text encoded at a time, and of memorised pieces of text.
-TEXT_BYTES, MEMORY_BYTES = 8 << 20, 12 << 20
+TEXT_BYTES, MEMORY_BYTES = 8 << 20, 24 << 20
 HEADER = "shard long, part long, bits int, block long, docs long, no_id long, ids long"
 #: New pieces of text that the tokenizer gets in one string.
 TOGETHER = 512
@@ -88,9 +89,9 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        """Start anew, with no piece known: ``start`` and ``size`` say where the ids of each known piece are in ``ids``."""
+        self.known = pa.array([], pa.large_binary())
         self.start, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
-        self.held = 0
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of some texts at a time, and how many each of them has; a null text has none."""
@@ -111,40 +112,51 @@ class Encoder:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(start), [
             None, pa.py_buffer(np.append(start, len(data)).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
         coded = pieces.dictionary_encode()
-        which = self._look_up(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
+        which = self._look_up(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
         size = self.size[which]
         ends = np.cumsum(size)
         ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.start[which] - (ends - size), size)]
         total = np.concatenate([[0], ends])
         return ids, np.diff(total[np.searchsorted(start, at)])
 
-    def _look_up(self, pieces: list[bytes]) -> np.ndarray:
-        """The places of pieces of text in ``start`` and ``size``; new ones are encoded first."""
-        if self.held > MEMORY_BYTES:
+    def _look_up(self, pieces: pa.Array) -> np.ndarray:
+        """The places of pieces of text among the known ones; new ones are encoded first."""
+        if self.known.nbytes > MEMORY_BYTES:
             self.forget()
-        new = [p for p in pieces if p not in self.known]
-        if new:
-            joins = [self.cuts and p[0] == 32 and bool(NO_SPACE[p[-1]]) for p in new]
-            together, alone = [p for p, j in zip(new, joins) if j], [p for p, j in zip(new, joins) if not j]
-            ids, size = self._encode_together(together)
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in alone], add_special_tokens=False)]
-            size = np.concatenate([size, np.fromiter(map(len, found), np.int64, len(found))])
-            self.known.update(zip(together + alone, range(len(self.size), len(self.size) + len(new))))
-            self.ids = np.concatenate([self.ids, ids, *(np.array(x, np.uint32) for x in found)])
-            self.size = np.append(self.size, size)
+        new = pieces.filter(pc.index_in(pieces, value_set=self.known).is_null())
+        if len(new):
+            data, at = _bytes(new)
+            joins = (data[at[:-1]] == 32) & NO_SPACE[data[at[1:] - 1]] & self.cuts
+            together, alone = new.filter(pa.array(joins)), new.filter(pa.array(~joins))
+            found = [*self._encode_together(together), *self._encode_alone(alone)]
+            self.known = pa.concat_arrays([self.known, together, alone])
+            self.ids = np.concatenate([self.ids, *found[::2]])
+            self.size = np.concatenate([self.size, *found[1::2]])
             self.start = np.cumsum(self.size) - self.size
-            self.held += sum(map(len, new))
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-
-    def _encode_together(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of pieces that can follow each other, and how many each has: that follows from the lengths of tokens."""
-        texts = [b"".join(pieces[k:k + TOGETHER]).decode() for k in range(0, len(pieces), TOGETHER)]
-        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.concatenate([np.zeros(0, np.uint32), *found])
-        if not pieces:
-            return ids, np.zeros(0, np.int64)
-        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
-        return ids, np.diff(np.searchsorted(np.cumsum(self.length[ids]), ends) + 1, prepend=0)
+        return pc.index_in(pieces, value_set=self.known).to_numpy(zero_copy_only=False)
+
+    def _encode_alone(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces, and how many each has."""
+        found = self.tokenizer.encode_batch_fast([p.decode() for p in pieces.to_pylist()], add_special_tokens=False)
+        ids = [np.array(e.ids, np.uint32) for e in found]
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def _encode_together(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces that can follow each other: the lengths of tokens tell where each one ends."""
+        data, at = _bytes(pieces)
+        ids = [np.zeros(0, np.uint32)]
+        for k in range(0, len(pieces), TOGETHER):
+            text = data[at[k]:at[min(k + TOGETHER, len(pieces))]].tobytes().decode()
+            ids.append(np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32))
+        ids = np.concatenate(ids)
+        return ids, np.diff(np.searchsorted(np.cumsum(self.length[ids]), at[1:]) + 1, prepend=0) if len(pieces) else at[1:]
+
+
+def _bytes(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of binary values in a row, and the offsets between them."""
+    _, offsets, data = pieces.buffers()
+    at = np.frombuffer(offsets, np.int64)[pieces.offset:pieces.offset + len(pieces) + 1] if offsets and len(pieces) else np.zeros(1, np.int64)
+    return np.frombuffer(data, np.uint8)[at[0]:at[-1]] if data and len(pieces) else np.zeros(0, np.uint8), at - at[0]
 
 
 def _cuts_at_spaces(config: dict) -> bool:

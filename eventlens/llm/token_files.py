@@ -32,7 +32,7 @@ from eventlens.llm.tokens import text_bytes
 #: Ids in a block, a multiple of 8.
 BLOCK = 1 << 16
 #: Bytes of text encoded at a time, and of memorised pieces of text.
-TEXT_BYTES, MEMORY_BYTES = 8 << 20, 24 << 20
+TEXT_BYTES, MEMORY_BYTES = 4 << 20, 12 << 20
 HEADER = "shard long, part long, bits int, block long, docs long, no_id long, ids long"
 #: New pieces of text that the tokenizer gets in one string.
 TOGETHER = 512

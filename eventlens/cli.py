@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.plans import behavior, behavior_log, clicks, logins, orders, payments, text
+from eventlens.plans import behavior, behavior_log, clicks, customers, logins, orders, payments, suggestions, text
 from eventlens.session import build_session
 from eventlens.sinks.keyvalue import redis_client_factory, write_hash_entries, write_key_values
 from eventlens.sinks.tables import write_table, write_text
@@ -57,6 +57,13 @@ JOBS: dict[str, Job] = {
     "late_rows_report": behavior.late_rows_report_job,
     "category_unique_users_approx": behavior.category_unique_users_approx_job,
     "export_key_values": behavior.export_key_values_job,
+    "recommend_items": suggestions.recommend_items_job,
+    "bought_together": suggestions.bought_together_job,
+    "purchase_journeys": customers.purchase_journeys_job,
+    "abandoned_carts": customers.abandoned_carts_job,
+    "user_retention": customers.user_retention_job,
+    "customer_scores": customers.customer_scores_job,
+    "guessed_logins": logins.guessed_logins_job,
     "top_spenders": orders.top_spenders_job,
     "top_spenders_by_arrival": orders.top_spenders_by_arrival_job,
     "top_spenders_literal_order": orders.top_spenders_literal_order_job,

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -65,3 +65,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder, for stream state and staged tables."""
     base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{os.getpid()}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the checkpoint folder and read again, so that it is computed once and
+    survives the loss of executors."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -119,7 +119,9 @@ def sliding_agg(df: DataFrame, time_col: str | Column, keys: Sequence[str], aggs
     panes = (df.groupBy(pane_end_ms(_millis(df, tcol), slide_ms).alias("_pane_end"), *keys)
              .agg(*[how(value).alias(name) for name, (how, value) in aggs.items()]))
     ends = window_ends_ms(F.col("_pane_end"), size_ms, slide_ms)
-    return (panes.repartition(*keys).withColumn("window_end_ms", F.explode(ends))
+    # a fixed number: adaptive execution would merge these small partitions, which are about to grow
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (panes.repartition(partitions, *keys).withColumn("window_end_ms", F.explode(ends))
             .groupBy("window_end_ms", *keys).agg(*[how(name).alias(name) for name, (how, _) in aggs.items()]))
 
 

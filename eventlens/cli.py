@@ -148,7 +148,7 @@ STREAMS: dict[str, tuple[str, Callable[..., StreamingQuery | list[StreamingQuery
     "page_views": ("user_behavior", behavior_streams.page_views_stream),
     "unique_visitors": ("user_behavior", behavior_streams.unique_visitors_stream),
     "ingest_behaviors": ("behavior_lines", lambda rows, out, state, trigger: ingest.ingest_behaviors_stream(
-        rows, f"{out}/typed", f"{out}/rejects", f"{out}/seen", state, trigger=trigger)),
+        rows, f"{out}/typed", f"{out}/rejects", state, trigger=trigger)),
     "ingest_topic": ("topic_messages", ingest.ingest_topic),
     "top_spenders": ("topic_messages", lambda rows, out, state, trigger: order_streams.start_top_spenders(
         rows, f"{out}/ranked", f"{out}/rejects", state, trigger=trigger)),

@@ -1,93 +1,40 @@
 """Repeated-failure login alerts on an arriving login log.
 
-Adjacency needs each user's events in event-time order, which arrival does not
-guarantee, so this is a custom stateful operator (``applyInPandasWithState``)
-keyed by user.  Per user the state buffers events not yet settled.  Once the
-watermark (latest event time minus ``delay``) passes an event it is settled:
-settled events are released in (ts, status, ip) order and each is compared with
-the previous settled one; two failures at most ``within_s`` apart raise an alert.
-An event-time timeout fires when the watermark passes the oldest buffered event,
-so a quiet user's last events are settled too.  State per user is the unsettled
-events plus the last settled one, bounded by ``delay`` worth of that user's
-events.  The last settled event is kept only while a later event could still
-pair with it.  Events arriving after their position was settled are dropped.
+Two failures in a row need each user's events in event-time order, which arrival does not guarantee.
+Time is cut into slices; a slice is looked at once, when the watermark (latest event time minus ``delay``) has
+passed its end.  It comes with the last ``within_s`` seconds of the slice before, so both failures of every
+alert and all that lies between them are together, and nothing has to be remembered from slice to slice.
+State holds the events of open slices only, each once.
+
+Events that arrive more than ``delay`` behind the newest one may find their slice closed; they are left
+out and counted in the query's progress (``eventlens.streaming.runner.rows_dropped_by_watermark``).
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventlens.functions.time import event_time_from_seconds
 from eventlens.streaming.runner import start_to_files
 
-# The state function runs in Python workers; pickling this module by value means
-# the workers do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-ALERT_SCHEMA = ("user_id bigint, first_fail_ts bigint, second_fail_ts bigint, first_ip string, "
-                "second_ip string")
-STATE_SCHEMA = "pending string, last string"
-
-
-def _order_key(e):
-    ts, status, ip = e
-    return (ts, status is not None, status or "", ip is not None, ip or "")
-
-
-def _settle(within_s: int):
-    def step(key, batches, state):
-        user_id = key[0]
-        pending, last = [], None
-        if state.exists:
-            stored_pending, stored_last = state.get
-            pending = [tuple(e) for e in json.loads(stored_pending)]
-            last = tuple(json.loads(stored_last)) if stored_last else None
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for ts, status, ip in zip(pdf["ts"], pdf["status"], pdf["ip"]):
-                    ip = None if ip is None or (isinstance(ip, float) and pd.isna(ip)) else ip
-                    pending.append((int(ts), status, ip))
-        watermark_ms = state.getCurrentWatermarkMs()
-        watermark_s = watermark_ms // 1000
-        pending = sorted(set(pending), key=_order_key)
-        ready = [e for e in pending if e[0] <= watermark_s]
-        keep = [e for e in pending if e[0] > watermark_s]
-        alerts = []
-        for e in ready:
-            if last is not None and _order_key(e) < _order_key(last):
-                continue
-            if last is not None and last[1] == "fail" and e[1] == "fail" and e[0] - last[0] <= within_s:
-                alerts.append((user_id, last[0], e[0], last[2], e[2]))
-            last = e
-        if keep:
-            state.update((json.dumps(keep), json.dumps(last) if last else None))
-            state.setTimeoutTimestamp(keep[0][0] * 1000 + 1)
-        elif last is not None and (last[0] + within_s) * 1000 >= watermark_ms:
-            # A later event could still pair with the last settled one.
-            state.update(("[]", json.dumps(last)))
-            state.setTimeoutTimestamp(max((last[0] + within_s) * 1000, watermark_ms) + 1)
-        else:
-            state.remove()
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["user_id", "first_fail_ts", "second_fail_ts",
-                                                "first_ip", "second_ip"])
-    return step
-
 
-def login_fail_alert_stream(login_log: DataFrame, output: str, checkpoint: str, within_s: int = 2,
+def login_fail_alert_stream(login_log: DataFrame, output: str, checkpoint: str, within_s: int = 2, slice_s: int = 10,
                             delay: str = "10 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Alerts (``user_id, first_fail_ts, second_fail_ts, first_ip, second_ip``), each written once."""
     events = (login_log.filter(F.col("status").isin("success", "fail"))
-              .withColumn("event_time", event_time_from_seconds("ts"))
-              .withWatermark("event_time", delay)
-              .select("user_id", "ts", "status", "ip", "event_time"))
-    alerts = events.groupBy("user_id").applyInPandasWithState(
-        _settle(within_s), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    return start_to_files(alerts, output, checkpoint, trigger=trigger)
+              .withColumn("event_time", event_time_from_seconds("ts")).withWatermark("event_time", delay))
+    early = f"{(slice_s - within_s % slice_s) % slice_s} seconds"
+    window = F.window("event_time", f"{slice_s + within_s} seconds", f"{slice_s} seconds", early)
+    slices = (events.groupBy(window.alias("window"), "user_id")
+              .agg(F.sort_array(F.collect_set(F.struct("ts", "status", "ip"))).alias("e")).where(F.size("e") > 1))
+    pairs = F.transform(F.sequence(F.lit(2), F.size("e")), lambda k: F.struct(
+        F.element_at("e", k - 1).alias("prev"), F.element_at("e", k).alias("cur")))
+    opened = F.unix_seconds(F.col("window.start")) + within_s
+    alerts = slices.select("user_id", opened.alias("opened"), F.explode(pairs).alias("p")).where(
+        (F.col("p.prev.status") == "fail") & (F.col("p.cur.status") == "fail") & (F.col("p.cur.ts") >= F.col("opened"))
+        & (F.col("p.cur.ts") - F.col("p.prev.ts") <= within_s))
+    found = alerts.select("user_id", F.col("p.prev.ts").alias("first_fail_ts"), F.col("p.cur.ts").alias("second_fail_ts"),
+                          F.col("p.prev.ip").alias("first_ip"), F.col("p.cur.ip").alias("second_ip"))
+    return start_to_files(found, output, checkpoint, trigger=trigger)

@@ -26,10 +26,9 @@ from eventlens.functions.time import event_time_from_millis, window_end_ms
 from eventlens.operators.windows import duration_seconds
 from eventlens.plans.orders import RANKED_COLUMNS, leaderboard_entries, rank_spenders
 from eventlens.sinks.keyvalue import write_hash_entries
-from eventlens.sinks.tables import first_seen, read_batches, write_batch
+from eventlens.sinks.tables import read_batches, write_batch
 from eventlens.sources.orders import (MESSAGE_KEY, ORDER_TOPIC, REJECT_COLUMNS,
                                       classify_order_messages)
-from eventlens.streaming.ingest import offset_block
 from eventlens.streaming.runner import start_batches
 
 RANKED_SCHEMA = ("window_end_ms bigint, user_id bigint, total_price double, item_id bigint, city string, "
@@ -49,11 +48,9 @@ def order_rejects_stream(messages: DataFrame, output: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Quarantine of invalid order messages, each written once (read them with ``read_batches``)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rejects = batch.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-        write_batch(first_seen(rejects, MESSAGE_KEY[1:], offset_block(), f"{output.rstrip('/')}-seen", batch_id),
-                    output, batch_id)
+        write_batch(batch.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), output, batch_id)
 
-    return start_batches(classified_order_stream(messages), handle, checkpoint, trigger=trigger)
+    return start_batches(classified_order_stream(messages.dropDuplicates(MESSAGE_KEY)), handle, checkpoint, trigger=trigger)
 
 
 def spend_state(messages: DataFrame, size: str = "600 seconds", slide: str = "20 seconds",
@@ -103,14 +100,13 @@ def latest_order_per_user_stream(messages: DataFrame, output: str, checkpoint: s
                                  trigger: dict | None = None) -> StreamingQuery:
     """Merge arriving orders into the per-user latest-order table (see ``read_latest_orders``)."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        orders = first_seen(batch.filter(F.col("reason").isNull()), MESSAGE_KEY[1:], offset_block(),
-                            f"{output.rstrip('/')}-seen", batch_id)
+        orders = batch.filter(F.col("reason").isNull())
         latest = F.max(F.struct("ts_ms", "msg_partition", "msg_offset", "item_id", "city", "price"))
         write_batch(orders.groupBy("user_id").agg(latest.alias("latest"), F.count("*").alias("order_count")),
                     output, batch_id)
 
-    return start_batches(classify_order_messages(messages.filter(F.col("topic") == ORDER_TOPIC)), merge, checkpoint,
-                         trigger=trigger)
+    orders = messages.filter(F.col("topic") == ORDER_TOPIC).dropDuplicates(MESSAGE_KEY)
+    return start_batches(classify_order_messages(orders), merge, checkpoint, trigger=trigger)
 
 
 def read_latest_orders(spark: SparkSession, output: str) -> DataFrame:

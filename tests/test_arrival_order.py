@@ -54,7 +54,7 @@ def test_lines_of_one_file_may_arrive_in_several_batches(spark, small_dir):
     lines = read_table(spark, small_dir, "behavior_lines")
     parts = [lines.where(F.col("line_no") % 3 == k) for k in (1, 0, 2)] + [lines.where(F.col("line_no") < 20)]
     run = _replay(spark, parts, "behavior_lines", lambda s, r: SI.ingest_behaviors_stream(
-        s, f"{r}/typed", f"{r}/rejects", f"{r}/seen", f"{r}/ck"))
+        s, f"{r}/typed", f"{r}/rejects", f"{r}/ck"))
     typed = read_batches(spark, f"{run}/typed", SI.TYPED_SCHEMA)
     assert_same_rows(rows_of_spark(typed), rows_of_spark(valid_behaviors(parse_lines(lines)), typed.columns))
 

@@ -53,7 +53,7 @@ def test_file_stream_ingest_numbers_lines_and_resumes(spark):
         time.sleep(0.02)
 
     def run_once():
-        q = ingest_behavior_files_stream(spark, root, f"{run}/typed", f"{run}/rejects", f"{run}/files",
+        q = ingest_behavior_files_stream(spark, root, f"{run}/typed", f"{run}/rejects",
                                          f"{run}/ck", max_files_per_trigger=1)
         q.awaitTermination()
         assert q.exception() is None

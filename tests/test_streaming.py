@@ -112,7 +112,7 @@ def test_ingest_stream_is_exactly_once_across_restart(spark, odd_dir):
 
     def run_once():
         wait(SI.ingest_behaviors_stream(read_table_stream(spark, f"{run}/src", "behavior_lines", 1),
-                                        f"{run}/typed", f"{run}/rejects", f"{run}/files", f"{run}/ck"))
+                                        f"{run}/typed", f"{run}/rejects", f"{run}/ck"))
 
     _land(first, f"{run}/src")
     run_once()

@@ -19,6 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.time import event_time_from_seconds
 from eventlens.streaming.runner import start_to_files
 
+ALERT_SCHEMA = "user_id bigint, first_fail_ts bigint, second_fail_ts bigint, first_ip string, second_ip string"
+
 
 def login_fail_alert_stream(login_log: DataFrame, output: str, checkpoint: str, within_s: int = 2, slice_s: int = 10,
                             delay: str = "10 seconds", trigger: dict | None = None) -> StreamingQuery:

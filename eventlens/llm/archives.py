@@ -62,9 +62,11 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 def _header() -> Column:
     """The header lines of a record, as binary."""
     first, url = F.col("first"), F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(first.isNull(), "response").otherwise("revisit")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
         F.concat(F.lit("WARC-Target-URI: "), url),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), sha1_base32(F.col("payload"))),
@@ -82,7 +84,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     that payload.  A record that is cut off at the end of a file, and everything after a record that
     isn't followed by another, is left out, as nothing tells where the next one starts.
     """
-    pieces = _pieces(spark, path)
+    # pieces get their numbers as files are read, which goes by splits, and these may differ another time
+    pieces = written(_pieces(spark, path), "pieces", compression="zstd")
     placed = written(_placed(pieces), "candidates")
     whole = (F.col("offset") >= F.col("entry")) & (F.col("stop") >= F.col("body") + F.col("length"))
     record = F.when(F.col("offset") >= F.col("entry"), F.struct("offset", F.expr("body + length").alias("end"), whole.alias("whole")))

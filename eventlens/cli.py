@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.plans import behavior, behavior_log, clicks, customers, logins, orders, payments, suggestions, text
+from eventlens.plans import behavior, behavior_log, clicks, customers, logins, orders, payments, suggestions, text, traffic
 from eventlens.session import build_session
 from eventlens.sinks.keyvalue import redis_client_factory, write_hash_entries, write_key_values
 from eventlens.sinks.tables import write_table, write_text
@@ -64,6 +64,10 @@ JOBS: dict[str, Job] = {
     "user_retention": customers.user_retention_job,
     "customer_scores": customers.customer_scores_job,
     "guessed_logins": logins.guessed_logins_job,
+    "likely_buyers": suggestions.likely_buyers_job,
+    "category_flow": traffic.category_flow_job,
+    "peak_visitors": traffic.peak_visitors_job,
+    "linked_accounts": traffic.linked_accounts_job,
     "top_spenders": orders.top_spenders_job,
     "top_spenders_by_arrival": orders.top_spenders_by_arrival_job,
     "top_spenders_literal_order": orders.top_spenders_literal_order_job,
@@ -127,7 +131,19 @@ def _hot_items_from_log(spark: SparkSession, base: str, out: str) -> None:
     write_table(behavior_log.behavior_rejects_job(spark, base), f"{out}/behavior_rejects")
 
 
+def _repair_behaviors(spark: SparkSession, base: str, out: str) -> None:
+    """The typed table with the repaired rows, and a quarantine without them."""
+    parsed = lines_src.parse_lines(read_table(spark, base, "behavior_lines"))
+    repaired = behavior_log.repair_behaviors_job(spark, base)
+    write_table(repaired, f"{out}/repair_behaviors")
+    repaired = spark.read.parquet(f"{out}/repair_behaviors")
+    write_table(lines_src.valid_behaviors(parsed).unionByName(repaired), f"{out}/ingest_behaviors")
+    left = lines_src.rejected_lines(parsed).join(repaired, ["file_name", "line_no"], "left_anti")
+    write_table(left, f"{out}/behavior_rejects")
+
+
 COMPOSITE: dict[str, Callable[[SparkSession, str, str], None]] = {
+    "repair_behaviors": _repair_behaviors,
     "hot_items_from_log": _hot_items_from_log,
     "ingest_behaviors": _ingest_behaviors,
     "ingest_orders": _ingest_orders,

@@ -45,3 +45,22 @@ SELECT window_end_ms, item_id, view_count,
        row_number() OVER (PARTITION BY window_end_ms ORDER BY view_count DESC, item_id) AS rnk
 FROM counts QUALIFY rnk <= 5
 """
+
+REPAIR_BEHAVIORS_SQL = """
+WITH t AS (""" + PARSED_LINES_SQL + """),
+c AS (SELECT item_id, min(category_id) AS category FROM t WHERE reason IS NULL GROUP BY item_id HAVING min(category_id) = max(category_id)),
+b AS (
+  SELECT file_name, line_no, list_transform(string_split(value, ',')[1:5], lambda f: trim(f, E' \\t\\r\\n"')) AS p
+  FROM t WHERE reason IS NOT NULL AND n >= 5
+), r AS (
+  SELECT file_name, line_no, p[1] AS u, p[2] AS i, p[4] AS behavior, p[5] AS s,
+         CASE WHEN p[3] <> '' THEN p[3] WHEN regexp_full_match(p[2], '[+-]?[0-9]+')
+              THEN (SELECT CAST(category AS VARCHAR) FROM c WHERE c.item_id = TRY_CAST(p[2] AS BIGINT)) END AS k
+  FROM b
+)
+SELECT file_name, line_no, TRY_CAST(u AS BIGINT) AS user_id, TRY_CAST(i AS BIGINT) AS item_id,
+       TRY_CAST(k AS INTEGER) AS category_id, behavior, TRY_CAST(s AS BIGINT) AS ts
+FROM r
+WHERE regexp_full_match(u, '[+-]?[0-9]+') AND regexp_full_match(i, '[+-]?[0-9]+') AND regexp_full_match(k, '[+-]?[0-9]+')
+  AND regexp_full_match(s, '[+-]?[0-9]+') AND user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL AND ts IS NOT NULL
+"""

@@ -1,6 +1,7 @@
-"""What to show to whom: items a user is likely to want, and items that are bought together.
+"""What to show to whom: items a user is likely to want, items that are bought together, and users who
+are likely to buy.
 
-Both learn from the behaviour log (``user_behavior``), where an action is a row whose ``behavior`` is exactly
+All learn from the behaviour log (``user_behavior``), where an action is a row whose ``behavior`` is exactly
 ``pv``, ``cart``, ``fav`` or ``buy``.
 """
 
@@ -10,6 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,9 +140,46 @@ def bought_together(behaviors: DataFrame, n: int = 10, part_size: int = BASKET_P
                                                 (F.col("basket_count") / F.col("_baskets")).alias("share"))
 
 
+def likely_buyers(behaviors: DataFrame) -> DataFrame:
+    """How likely each user is to buy on the day after the newest one: ``user_id, buy_probability``.
+
+    A logistic regression learns from what users did before the newest UTC day whether they bought on it, and is
+    then asked with what they did up to and on that day.  Where there is only one day, or all or none
+    of the known users bought on the newest one, everybody gets the share of users who did.
+    """
+    bought = F.count_if(F.col("behavior") == "buy")
+    daily = stored(behaviors.groupBy("user_id", F.floor(F.col("ts") / 86400).alias("day"))
+                   .agg(F.count("*").alias("rows"), bought.alias("buys"), F.count_distinct("item_id").alias("items")), "daily")
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+
+    def habits(before: int) -> DataFrame:
+        """What each user did before a day, per day there was."""
+        days = max(1, before - first)
+        per_day = lambda column: F.log1p(F.sum(column) / days)
+        known = daily.where(F.col("day") < before).groupBy("user_id").agg(
+            per_day("rows").alias("rows"), per_day("buys").alias("buys"), per_day("items").alias("items"),
+            (F.count("*") / days).alias("active"), F.max((F.col("day") == before - 1).cast("double")).alias("recent"))
+        return VectorAssembler(inputCols=["rows", "buys", "items", "active", "recent"], outputCol="features").transform(known)
+
+    if last is None:
+        return daily.select("user_id", F.lit(0.0).alias("buy_probability"))
+    buyers = daily.where((F.col("day") == last) & (F.col("buys") > 0)).select("user_id", F.lit(1.0).alias("label"))
+    lessons = habits(last).join(buyers, "user_id", "left").fillna(0.0, ["label"])
+    total, positive = lessons.agg(F.count("*"), F.sum("label")).first()
+    if not total or positive in (0, total):
+        users = daily.select("user_id").distinct()
+        return users.withColumn("buy_probability", F.lit(buyers.count() / users.count()))
+    model = LogisticRegression(regParam=1e-4, maxIter=50).fit(lessons)
+    return model.transform(habits(last + 1)).select("user_id", vector_to_array("probability")[1].alias("buy_probability"))
+
+
 def recommend_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend_items(read_table(spark, base_dir, "user_behavior"))
 
 
 def bought_together_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return bought_together(read_table(spark, base_dir, "user_behavior"))
+
+
+def likely_buyers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return likely_buyers(read_table(spark, base_dir, "user_behavior"))

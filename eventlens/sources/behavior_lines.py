@@ -74,3 +74,21 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     complement before the shuffle, which outweighs checking those lines twice.
     """
     return parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
+def repaired_behaviors(parsed: DataFrame) -> DataFrame:
+    """Typed rows of those quarantined lines whose fault is plain; the others give none.
+
+    Padding and quotes around the first five fields are taken off.  An empty category becomes that of
+    the valid lines with the same item, if these agree on one.  The line must then pass the usual checks.
+    """
+    fields = F.split(F.col("value"), ",", -1)
+    bare = [F.btrim(F.get(fields, k), F.lit(" \t\r\n\"")).alias(f"_{k}") for k in range(5)]
+    broken = rejected_lines(parsed).where(F.size(fields) >= 5).select("file_name", "line_no", *bare)
+    known = (valid_behaviors(parsed).groupBy(F.col("item_id").alias("_item"))
+             .agg(F.min("category_id").alias("_category"), F.max("category_id").alias("_most")).where("_category = _most"))
+    item = F.when(F.col("_2") == "", _integer(F.col("_1"), "bigint"))
+    category = F.when(F.col("_2") != "", F.col("_2")).otherwise(F.coalesce(F.col("_category").cast("string"), F.lit("")))
+    lines = broken.join(known, item == F.col("_item"), "left").select(
+        "file_name", "line_no", F.concat_ws(",", "_0", "_1", category, "_3", "_4").alias("value"))
+    return valid_behaviors(parse_lines(lines))

@@ -67,13 +67,13 @@ def test_run_of_failures_over_many_slices(spark):
     assert {tuple(r) for r in L.guessed_logins(log).collect()} == {(1, 144000, "b", 30, 0, 104400), (2, 5, "a", 3, 5, 5)}
 
 
-@pytest.mark.parametrize("ranges", [2, 7, 1000])
-def test_order_statistics(spark, ranges):
-    rng = random.Random(ranges)
+@pytest.mark.parametrize("margin", [0.5, 0.05, 0.0])
+def test_order_statistics(spark, margin):
+    rng = random.Random(str(margin))
     values = sorted([5] * 400 + [rng.randrange(10**12) for _ in range(300)] + [-3] * 50)
     ranks = [1, 50, 51, 150, 450, 451, 750]
     df = spark.createDataFrame([(v,) for v in values], "x bigint").repartition(4)
-    assert order_statistics(df, "x", ranks, ranges) == [values[r - 1] for r in ranks]
+    assert order_statistics(df, "x", ranks, margin) == [values[r - 1] for r in ranks]
 
 
 def test_equal_buyers_score_alike(spark):

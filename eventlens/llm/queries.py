@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import (archives, contamination, credentials, extraction, neighbours, pieces, quality, repeats,
@@ -20,6 +20,11 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def _no_score(text: str) -> Column:
+    """The score column of a table without rows, from which nothing can be learned."""
+    return F.lit(None).cast("double")
+
+
 def repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, how many words lie in passages that an earlier document has, and the SHA-256
     of the words that are left."""
@@ -78,7 +83,7 @@ def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's toxicity; a fifth of the documents is held out from learning."""
     docs = _table(spark, base_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    score = toxicity.toxicity_score(docs, _table(spark, base_dir, "labels"), allowed=~held_out)
+    score = _no_score if docs.isEmpty() else toxicity.toxicity_score(docs, _table(spark, base_dir, "labels"), allowed=~held_out)
     return docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -110,7 +115,7 @@ def quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's quality; a quarter of the documents is held out from learning."""
     docs = _table(spark, base_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    score = quality.quality_score(docs, _table(spark, base_dir, "labels"), allowed=~held_out)
+    score = _no_score if docs.isEmpty() else quality.quality_score(docs, _table(spark, base_dir, "labels"), allowed=~held_out)
     return docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))
 

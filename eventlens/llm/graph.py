@@ -34,7 +34,8 @@ def _state(edges: DataFrame) -> tuple:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("v", "u").union(edges.select("u", "v")).toDF("v", "u")
-    least = both.groupBy("v").agg(F.least("v", F.min("u")).alias("m"))
+    # as a table, so that a vertex with very many neighbours can be split between tasks
+    least = written(both.groupBy("v").agg(F.least("v", F.min("u")).alias("m")), "least-neighbours")
     return both.join(least, "v").where("u > v").select(F.col("u").alias("v"), F.col("m").alias("u")).distinct()
 
 

@@ -37,29 +37,66 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     * Null, empty or blank text: no shingles, linked with nothing.  Fewer words than ``shingle``:
       the whole sequence is the only shingle.
-    * Equal sets are one vertex of the graph, so copies cost no pairs.
+    * Equal sets are one vertex of the graph, and so are sets that differ only in shingles which no
+      other set has: neither copies nor letters made from one form cost pairs.
     * Rows with the same id count as one document with several texts; rows without an id get the
       component of documents with the same shingles, or null.
     * Other columns are ignored.  An empty table gives an empty table.
     """
     sets = written(_sets(docs, doc_id, text, shingle, percent), "shingle-sets")
-    classes = sets.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(
-        F.min("doc_id").alias("class_id"))
+    own = ["n_shingles", "set_a", "set_b"]
+    classes = written(sets.where("n_shingles > 0").groupBy(own).agg(F.min("doc_id").alias("doc_id")), "equal-sets")
     members = written(
-        sets.where("prefix is not null").join(classes, ["n_shingles", "set_a", "set_b"])
-        .where("doc_id = class_id").dropDuplicates(["doc_id", "n_shingles", "set_a", "set_b"])
-        .select("doc_id", F.struct("n_shingles", "set_a", "set_b").alias("set"), "n_shingles", "lone",
-                "shared", "ranges", "prefix"), "similar-candidates")
-    entries = members.select("doc_id", "set", "n_shingles", "lone", "ranges", F.inline("prefix"))
-
-    first = _links(_hub_pairs(entries, percent), members, percent)
-    groups = components(first)
-    rest = _links(_other_pairs(entries, groups, percent), members, percent)
-    joined = components(groups.select(F.col("vertex").alias("a"), F.col("component").alias("b")).union(rest))
-    return (sets.select("doc_id", "n_shingles", "set_a", "set_b")
-            .join(classes, ["n_shingles", "set_a", "set_b"], "left")
-            .join(joined, F.col("class_id") == F.col("vertex"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id")))
+        sets.where("prefix is not null").join(classes, ["doc_id", *own]).dropDuplicates(["doc_id", *own])
+        .select(F.monotonically_increasing_id().alias("member"), "doc_id", "n_shingles", "lone", "shared", "ranges", "prefix"),
+        "similar-candidates")
+    followers = written(_followers(members, percent), "followers")
+    entries = members.join(followers.select("member"), "member", "left_anti").select(
+        "member", "doc_id", "n_shingles", "lone", "ranges", F.inline("prefix"))
+
+    links = written(_links(_hub_pairs(entries, percent), members, percent), "hub-links")
+    groups = components(links.select(F.col("one").alias("a"), F.col("two").alias("b")))
+    links = links.union(written(_links(_other_pairs(entries, groups, percent), members, percent), "other-links"))
+    # what a set is linked with, its followers are linked with too
+    linked = links.select(F.explode(F.array("one", "two")).alias("leader")).distinct()
+    led = followers.join(linked, "leader", "left_semi").union(followers.where("alike").select("leader", *followers.drop("leader").columns))
+    joined = components(links.select("a", "b").union(led.select("doc_id", "leader_doc")))
+    named = written(classes.join(joined, F.col("doc_id") == F.col("vertex"), "left").select(
+        *own, F.coalesce("component", "doc_id").alias("component")), "components")
+    return (sets.select("doc_id", *own).join(named, own, "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+
+
+def _followers(members: DataFrame, percent: int) -> DataFrame:
+    """Sets that another one, their ``leader``, can stand for, and whether they are ``alike`` enough to be linked with it.
+
+    A shingle that only one set has matches nothing.  So sets of the same size that have the same
+    other shingles are equally similar to every further set, and to each other.
+    """
+    keys = members.select("member", F.explode("shared").alias("key"))
+    single = keys.groupBy("key").agg(F.min("member").alias("member"), F.count("*").alias("n")).where("n = 1")
+    digests = {f"digest_{salt}": salt for salt in range(2)}
+
+    def digest(key: Column, salt: int) -> Column:
+        return F.xxhash64(key, F.lit(salt))
+
+    def all_digests(salt: int) -> Column:
+        return F.aggregate("shared", none, lambda found, key: found.bitwiseXOR(digest(key, salt)))
+
+    none = F.lit(0).cast("long")
+    single = single.groupBy("member").agg(
+        F.count("*").alias("single"), *[F.bit_xor(digest(F.col("key"), salt)).alias(f"single_{name}") for name, salt in digests.items()])
+    whole = members.select("member", "doc_id", "n_shingles", F.size("shared").alias("size"),
+                           *[all_digests(salt).alias(name) for name, salt in digests.items()])
+    common = written(whole.join(single, "member", "left").select(
+        "member", "doc_id", "n_shingles", (F.col("size") - F.coalesce("single", none)).alias("common"),
+        *[F.col(name).bitwiseXOR(F.coalesce(f"single_{name}", none)).alias(name) for name in digests]), "common-shingles")
+    same = ["n_shingles", "common", *digests]
+    leaders = written(common.groupBy(same).agg(F.min(F.struct("doc_id", "member")).alias("first"), F.count("*").alias("n"))
+                      .where("n > 1").drop("n"), "leaders")
+    return common.join(leaders, same).where("member <> first.member").select(
+        F.col("first.member").alias("leader"), "member", "doc_id", F.col("first.doc_id").alias("leader_doc"),
+        ((100 + percent) * F.col("common") >= 2 * percent * F.col("n_shingles")).alias("alike"))
 
 
 def _sets(docs: DataFrame, doc_id: str, text: str, shingle: int, percent: int) -> DataFrame:
@@ -163,15 +200,15 @@ def _hub_pairs(entries: DataFrame, percent: int) -> DataFrame:
     Where many near copies share a shingle, these few pairs join most of them to one component.
     """
     hubs = entries.groupBy("key").agg(
-        F.min(F.struct("lone", "doc_id", "set", "n_shingles", "place", "ranges")).alias("hub"),
+        F.min(F.struct("lone", "doc_id", "member", "n_shingles", "place", "ranges")).alias("hub"),
         F.count("*").alias("n")).where("n > 1").select("key", "hub.*")
     return (entries.alias("x").join(hubs.alias("y"), (F.col("x.key") == F.col("y.key"))
-                                    & (F.col("x.set") != F.col("y.set")) & _may_match("x", "y", percent))
+                                    & (F.col("x.member") != F.col("y.member")) & _may_match("x", "y", percent))
             .select(*_pair("x", "y")).distinct())
 
 
 def _pair(x: str, y: str) -> list[Column]:
-    one, two = F.struct(f"{x}.doc_id", f"{x}.set"), F.struct(f"{y}.doc_id", f"{y}.set")
+    one, two = F.col(f"{x}.member"), F.col(f"{y}.member")
     return [F.least(one, two).alias("one"), F.greatest(one, two).alias("two")]
 
 
@@ -181,25 +218,24 @@ def _other_pairs(entries: DataFrame, groups: DataFrame, percent: int) -> DataFra
     Of each shingle's documents, those outside its largest component are paired with all others;
     a shingle whose documents are all in one component needs no pairs.
     """
-    placed = entries.join(groups, F.col("doc_id") == F.col("vertex"), "left").select(
-        *entries.columns, F.coalesce("component", "doc_id").alias("component"))
+    placed = entries.join(groups, F.col("member") == F.col("vertex"), "left").select(
+        *entries.columns, F.coalesce("component", "member").alias("component"))
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
     largest = largest.where("parts > 1").select("key", F.col("top.component").alias("top"))
     open_ = written(placed.join(largest, "key"), "open-entries")
     return (open_.where("component <> top").alias("x")
             .join(open_.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-                  & ((F.col("y.component") == F.col("y.top")) | (F.col("x.doc_id") < F.col("y.doc_id")))
+                  & ((F.col("y.component") == F.col("y.top")) | (F.col("x.member") < F.col("y.member")))
                   & _may_match("x", "y", percent))
             .select(*_pair("x", "y")).distinct())
 
 
 def _links(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, compared exactly."""
-    sets = members.select("doc_id", "set", "shared")
+    """The pairs whose sets are similar enough, compared exactly, and the ids of their documents."""
     compared = pairs
-    for side in ("one", "two"):
-        compared = compared.join(sets.select(F.struct("doc_id", "set").alias(side), F.col("shared").alias(f"{side}_shared")), side)
+    for side, doc in (("one", "a"), ("two", "b")):
+        compared = compared.join(members.select(F.col("member").alias(side), F.col("doc_id").alias(doc), F.col("n_shingles").alias(f"{side}_size"),
+                                                F.col("shared").alias(f"{side}_shared")), side)
     both = F.size(F.array_intersect("one_shared", "two_shared"))
-    return compared.where((100 + percent) * both >= percent * (F.col("one.set.n_shingles") + F.col("two.set.n_shingles"))).select(
-        F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b"))
+    return compared.where((100 + percent) * both >= percent * (F.col("one_size") + F.col("two_size"))).select("one", "two", "a", "b")

@@ -2,9 +2,9 @@
 
 All text on a page is grouped by its path of tags from the root.  Content paths carry long runs of
 text with punctuation; menus, notices and footers carry many short ones.  Both ratios are smoothed
-over neighbouring paths in page order, fused into one weight, and the paths whose weight reaches a
-threshold, relative to the page's best, are content.  Being in an element marked as the article adds
-to the weight, so short lists and tables in it stay.  Names that mark other parts of a page
+over neighbouring paths in page order and fused into one weight, with the share of text outside
+links, and the paths whose weight reaches a threshold, relative to the page's best, are content.
+Being in an element marked as the article adds to the weight, so short lists and tables in it stay.  Names that mark other parts of a page
 rule them out beforehand, unless they turn out to be wrapped around most of its text.
 """
 
@@ -193,7 +193,8 @@ def path_weights(all_blocks: list[Block]) -> dict[int, float]:
         marked[i] = b.marked
     text_ratio = (length - linked) / runs
     stop_ratio = stops / runs
-    fused = np.sqrt(_smooth(text_ratio) * (_smooth(stop_ratio) + 0.1))
+    # smoothing must not lift a menu to the level of the text beside it; link lists in a marked article are part of it
+    fused = np.sqrt(_smooth(text_ratio) * (_smooth(stop_ratio) + 0.1)) * np.where(marked, 1, 1 - linked / length)
     return dict(zip(paths, fused / (fused.max() or 1) + MARKED * marked * (2 * linked < length)))
 
 

@@ -72,13 +72,6 @@ def spend_per_user_window(orders: DataFrame, size: str = SPEND_WINDOW, slide: st
         "window_end_ms", "user_id", "total_price", "order_count", "item_id", "city", "first_ts_ms")
 
 
-def rank_spenders(spend: DataFrame, n: int = 10, ascending: bool = False) -> DataFrame:
-    """Top ``n`` users per window by total_price (largest first unless ``ascending``),
-    ties to the smaller user_id."""
-    order = F.asc("total_price") if ascending else F.desc("total_price")
-    return top_n(spend, ["window_end_ms"], [order, F.asc("user_id")], n).select(*RANKED_COLUMNS)
-
-
 def top_spenders(orders: DataFrame, n: int = 10, size: str = SPEND_WINDOW,
                  slide: str = SPEND_SLIDE, ascending: bool = False,
                  by_arrival: bool = False) -> DataFrame:

@@ -54,14 +54,13 @@ def classify_orders(messages: DataFrame) -> DataFrame:
 
 def classify_order_messages(orders: DataFrame) -> DataFrame:
     """Type each message row as an order (no de-duplication, so it also runs on streams)."""
-    # The parser stops after the first value; within an array, text after it can't hide, unless it
-    # closes the array itself, and then it doesn't fit an object.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"end"]')))
+    # The parser stops after the first value.  In an array that ends with the text's own hash, text after the
+    # order can't hide: to close the array early and still pass, it would have to hold that hash.
+    end = F.xxhash64("value")
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(","), end.cast("string"), F.lit("]")))
     staged = orders.select("msg_partition", "msg_offset", "msg_time", "value", listed.alias("_v"))
     v = F.variant_get(F.col("_v"), "$[0]", "variant")
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("value"), F.lit("}"))).isNotNull()
-    alone = (F.when(F.col("value").contains("]"), in_object).otherwise(True)
-             & (F.try_variant_get(F.col("_v"), "$[1]", "string") == "end")
+    alone = ((F.try_variant_get(F.col("_v"), "$[1]", "bigint") == end)
              & F.variant_get(F.col("_v"), "$[2]", "variant").isNull())
     user, stamp, price = _member(v, "userId"), _member(v, "timeStamp"), _member(v, "price")
     item, city = _member(v, "itemId"), _member(v, "citeName")

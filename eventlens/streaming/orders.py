@@ -3,10 +3,9 @@
 Top spenders.  Orders are typed as they arrive; invalid messages go to a
 quarantine stream.  Event time is the order's timestamp with 5 s of allowed
 disorder.  Copies of a message are dropped by de-duplication state the watermark
-expires.  Per 600 s window sliding by 20 s and user the stream keeps the running
-total and the first order; when a window closes its rows are ranked in
-``foreachBatch`` and written to the output table and, if a store is given,
-published as hash entries.
+expires.  Orders are kept while a 600 s window sliding by 20 s that holds them is
+open; when windows close, ``foreachBatch`` ranks their users, and writes the ranks
+to the output table and, if a store is given, publishes them as hash entries.
 
 Latest order per user.  Each micro-batch adds one row per user: the latest of
 its new orders and their number.  Reading the table takes the latest and the sum
@@ -22,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.functions.time import event_time_from_millis, window_end_ms
-from eventlens.operators.windows import duration_seconds
-from eventlens.plans.orders import RANKED_COLUMNS, leaderboard_entries, rank_spenders
+from eventlens.functions.time import event_time_from_millis
+from eventlens.plans.orders import leaderboard_entries, top_spenders
 from eventlens.sinks.keyvalue import write_hash_entries
 from eventlens.sinks.tables import read_batches, write_batch
-from eventlens.sources.orders import (MESSAGE_KEY, ORDER_TOPIC, REJECT_COLUMNS,
-                                      classify_order_messages)
+from eventlens.sources.orders import (MESSAGE_KEY, ORDER_COLUMNS, ORDER_TOPIC, REJECT_COLUMNS,
+                                      classify_order_messages, valid_orders)
 from eventlens.streaming.runner import start_batches
+from eventlens.streaming.windows import closed_windows, duration_ms
 
 RANKED_SCHEMA = ("window_end_ms bigint, user_id bigint, total_price double, item_id bigint, city string, "
                  "first_ts_ms bigint, rnk bigint")
@@ -53,46 +52,44 @@ def order_rejects_stream(messages: DataFrame, output: str, checkpoint: str,
     return start_batches(classified_order_stream(messages.dropDuplicates(MESSAGE_KEY)), handle, checkpoint, trigger=trigger)
 
 
-def spend_state(messages: DataFrame, size: str = "600 seconds", slide: str = "20 seconds",
-                delay: str = "5 seconds", by_arrival: bool = False) -> DataFrame:
-    """Streaming per-(window, user) totals and first orders under a watermark.
+def timely_orders(messages: DataFrame, delay: str = "5 seconds", by_arrival: bool = False) -> DataFrame:
+    """Valid orders that arrive at most ``delay`` behind the newest one, each message once, with ``time_ms``.
 
-    Windows follow the order's own timestamp, or with ``by_arrival`` the time the
-    message reached the topic (``msg_time``), which then also picks the first order.
+    Time is the order's own timestamp, or with ``by_arrival`` the time the message reached the topic (``msg_time``).
     """
     # De-duplication drops times equal to the watermark, which are still on time.  Event times are whole
-    # milliseconds: taken half a millisecond early, with windows a whole one early, they stay above it,
-    # while each window holds the same orders and closes at the same moment.
+    # milliseconds: taken half a millisecond early, they stay above it.
     time = F.date_trunc("millisecond", "msg_time") if by_arrival else event_time_from_millis("ts_ms")
-    orders = (classified_order_stream(messages).filter(F.col("reason").isNull())
-              .withColumn("event_time", time - F.expr("INTERVAL '0.0005' SECOND"))
-              .withWatermark("event_time", delay)
-              .dropDuplicates(["msg_partition", "msg_offset", "event_time"]))
-    first = F.min(F.struct(F.col("event_time").alias("t"), F.col("msg_partition").alias("p"),
-                           F.col("msg_offset").alias("o"), "item_id", "city", "ts_ms"))
-    early = f"{duration_seconds(slide) * 1000 - 1} milliseconds"
-    return (orders.groupBy(F.window("event_time", size, slide, early).alias("window"), "user_id")
-            .agg(F.sum("price").alias("total_price"), first.alias("_first")))
+    spread = messages.repartition("msg_partition", "msg_offset")  # parsing costs more than moving; files may be few
+    return (valid_orders(classified_order_stream(spread))
+            .withColumn("event_time", time - F.expr("INTERVAL '0.0005' SECOND"))
+            .withWatermark("event_time", delay)
+            .dropDuplicates(["msg_partition", "msg_offset", "event_time"])
+            .select(*ORDER_COLUMNS, (F.unix_millis("msg_time") if by_arrival else F.col("ts_ms")).alias("time_ms")))
 
 
 def top_spenders_stream(messages: DataFrame, output: str, checkpoint: str, n: int = 10,
                         size: str = "600 seconds", slide: str = "20 seconds", delay: str = "5 seconds",
                         store: Callable[[], object] | None = None, ttl_s: int | None = None,
                         by_arrival: bool = False, trigger: dict | None = None) -> StreamingQuery:
-    """Each window's top ``n`` spenders, ranked once when the window closes."""
-    state = spend_state(messages, size, slide, delay, by_arrival)
+    """Each window's top ``n`` spenders, ranked once when the window closes.  The orders of open windows are
+    kept under ``checkpoint``."""
+    spark = messages.sparkSession
+    size_ms, delay_ms = duration_ms(spark, size), duration_ms(spark, delay)
 
     def rank(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.select((window_end_ms("window") + 1).alias("window_end_ms"), "user_id", "total_price",
-                              F.col("_first.item_id").alias("item_id"), F.col("_first.city").alias("city"),
-                              F.col("_first.ts_ms").alias("first_ts_ms"))
-        ranked = rank_spenders(closed, n).select(*RANKED_COLUMNS).persist()
+        closed = closed_windows(spark, batch, batch_id, f"{checkpoint.rstrip('/')}/windows", size_ms, delay_ms)
+        if closed is None:
+            return
+        orders, after, until = closed
+        ranked = (top_spenders(orders, n, size, slide, by_arrival=by_arrival)
+                  .where((F.col("window_end_ms") > after) & (F.col("window_end_ms") <= until)).persist())
         write_batch(ranked, output, batch_id)
         if store is not None:
             write_hash_entries(leaderboard_entries(ranked), store, ttl_s=ttl_s)
         ranked.unpersist()
 
-    return start_batches(state, rank, checkpoint,
+    return start_batches(timely_orders(messages, delay, by_arrival), rank, checkpoint,
                          trigger=trigger or {"processingTime": "60 seconds"})
 
 

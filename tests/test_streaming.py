@@ -241,3 +241,15 @@ def test_spender_stream_by_arrival_matches_batch_on_closed_windows(spark, small_
     last = msgs.agg(F.max(F.unix_millis("msg_time"))).first()[0]
     want = O.top_spenders_by_arrival_job(spark, small_dir).filter(F.col("window_end_ms") <= last)
     assert_same_rows(rows_of_spark(got), rows_of_spark(want, got.columns))
+
+
+def _state_rows(query):
+    return max(sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in query.recentProgress)
+
+
+def test_spender_stream_state_holds_an_order_once(spark, small_dir):
+    run = _run_dir()
+    _land(read_table(spark, small_dir, "topic_messages"), f"{run}/src")
+    q = wait(SO.top_spenders_stream(read_table_stream(spark, f"{run}/src", "topic_messages"), f"{run}/out", f"{run}/ck",
+                                    trigger={"availableNow": True}))
+    assert 0 < _state_rows(q) <= O.ingest_orders_job(spark, small_dir).count()

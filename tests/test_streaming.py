@@ -253,3 +253,12 @@ def test_spender_stream_state_holds_an_order_once(spark, small_dir):
     q = wait(SO.top_spenders_stream(read_table_stream(spark, f"{run}/src", "topic_messages"), f"{run}/out", f"{run}/ck",
                                     trigger={"availableNow": True}))
     assert 0 < _state_rows(q) <= O.ingest_orders_job(spark, small_dir).count()
+
+
+def test_hot_items_stream_state_does_not_grow_with_the_views(spark):
+    run = _run_dir()
+    rows = [(user, item, 1, "pv", 1_772_409_600 + item) for user in range(5) for item in range(300)]
+    views = spark.createDataFrame(rows, "user_id long, item_id long, category_id int, behavior string, ts long")
+    _land(views.withColumn("received_at", F.timestamp_seconds("ts")), f"{run}/src")
+    q = wait(SB.hot_items_stream(read_table_stream(spark, f"{run}/src", "user_behavior"), f"{run}/out", f"{run}/ck"))
+    assert _state_rows(q) <= 2

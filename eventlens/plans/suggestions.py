@@ -27,8 +27,9 @@ from eventlens.sources.tables import read_table
 
 #: Items scored in one round; their factors go to every task.
 ROUND = 1 << 16
-#: Scores held by a task at a time.
+#: Scores held by a task at a time, and the items that they are for.
 SCORES = 1 << 22
+PART = 1 << 10
 #: The most items of a basket that are paired in one go.
 BASKET_PART = 500
 BEST = "user_id long, factors array<float>, own array<long>, items array<long>, scores array<double>, open boolean"
@@ -84,29 +85,44 @@ def recommend_items(behaviors: DataFrame, n: int = 10, rank: int = 16, rounds: i
 
 def _scorer(first: int, item_ids: np.ndarray, factors: np.ndarray, limit: float | None, n: int):
     """A function that adds the items of a round to each user's best ones; ``limit`` is the length of the
-    first item after them, if there is one."""
+    first item after them, if there is one.  Items are taken ``PART`` at a time, and a user is left out
+    as soon as none of the others can beat the ``n`` found."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, SCORES // len(item_ids))
+        lengths = np.linalg.norm(factors, axis=1)
         for batch in batches:
-            for a in range(0, len(batch), step):
-                part = batch.slice(a, step)
-                users = np.array(part["factors"].to_pylist(), np.float32)
-                scores = users @ factors.T
-                most = np.full(len(part), -1.0) if limit is None else np.linalg.norm(users, axis=1) * limit
-                items, best, still = [], [], []
-                for k, own in enumerate(part["own"]):
-                    own = own.values.to_numpy() - first
-                    scores[k, own[(own >= 0) & (own < len(item_ids))]] = -np.inf
-                    near = np.argpartition(-scores[k], n - 1)[:n] if len(item_ids) > n else np.arange(len(item_ids))
-                    near = near[scores[k, near] > -np.inf]
-                    ids = np.concatenate([np.array(part["items"][k].as_py(), np.int64), item_ids[near]])
-                    values = np.concatenate([np.array(part["scores"][k].as_py(), np.float64), scores[k, near]])
-                    order = np.lexsort((ids, -values))[:n]
-                    items.append(ids[order])
-                    best.append(values[order])
-                    still.append(limit is not None and (len(order) < n or values[order[-1]] < most[k]))
-                yield pa.record_batch({**{c: part[c] for c in ("user_id", "factors", "own")}, "items": pa.array(items, pa.list_(pa.int64())),
-                                       "scores": pa.array(best, pa.list_(pa.float64())), "open": pa.array(still, pa.bool_())})
+            for a in range(0, len(batch), SCORES // PART):
+                part = batch.slice(a, SCORES // PART)
+                users = part["factors"].flatten().to_numpy().reshape(len(part), -1)
+                reach = np.linalg.norm(users, axis=1)
+                owner = np.repeat(np.arange(len(part)), part["own"].value_lengths().to_numpy())
+                own = part["own"].flatten().to_numpy() - first
+                by_place = np.argsort(own)
+                owner, own = owner[by_place], own[by_place]
+                ids, best = np.zeros((len(part), n), np.int64), np.full((len(part), n), -np.inf)
+                found = np.arange(n) < part["items"].value_lengths().to_numpy()[:, None]
+                ids[found], best[found] = part["items"].flatten().to_numpy(), part["scores"].flatten().to_numpy()
+                live = np.arange(len(part))
+                for c in range(0, len(item_ids), PART):
+                    scores = users[live] @ factors[c:c + PART].T
+                    at = np.full(len(part), -1)
+                    at[live] = np.arange(len(live))
+                    touched = slice(*np.searchsorted(own, [c, c + scores.shape[1]]))
+                    row, column = at[owner[touched]], own[touched] - c
+                    scores[row[row >= 0], column[row >= 0]] = -np.inf
+                    near = np.argpartition(-scores, n - 1, axis=1)[:, :n] if scores.shape[1] > n else np.tile(np.arange(scores.shape[1]), (len(live), 1))
+                    values = np.hstack([best[live], np.take_along_axis(scores, near, 1)])
+                    known = np.hstack([ids[live], item_ids[c + near]])
+                    order = np.lexsort((known, -values))[:, :n]
+                    best[live], ids[live] = np.take_along_axis(values, order, 1), np.take_along_axis(known, order, 1)
+                    longest = lengths[c + PART] if c + PART < len(item_ids) else limit
+                    live = live[:0] if longest is None else live[best[live, -1] < reach[live] * longest]
+                    if not len(live):
+                        break
+                found = best > -np.inf
+                ends = np.concatenate([[0], np.cumsum(found.sum(1))]).astype(np.int32)
+                still = np.isin(np.arange(len(part)), live)
+                yield pa.record_batch({**{c: part[c] for c in ("user_id", "factors", "own")}, "items": pa.ListArray.from_arrays(ends, ids[found]),
+                                       "scores": pa.ListArray.from_arrays(ends, best[found]), "open": pa.array(still)})
     return score
 
 

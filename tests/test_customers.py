@@ -2,6 +2,8 @@ import datetime as dt
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +120,15 @@ def test_users_with_few_items_left(spark):
     found = G.recommend_items(behaviors(spark, rows)).collect()
     assert {(r.user_id, r.rnk, r.item_id) for r in found} == {(u, 1, u) for u in range(4)}
     assert G.recommend_items(behaviors(spark, rows).limit(0)).count() == 0
+
+
+def test_items_that_cannot_win_are_not_scored(monkeypatch):
+    items = 4 * G.PART
+    factors = np.ones((items, 2), np.float32) / np.arange(1, items + 1, dtype=np.float32)[:, None]
+    user = pa.record_batch({"user_id": pa.array([7]), "factors": pa.array([[1.0, 1.0]], pa.list_(pa.float32())), "own": pa.array([[0]]),
+                            "items": pa.array([[]], pa.list_(pa.int64())), "scores": pa.array([[]], pa.list_(pa.float64()))})
+    looked_at, choose = [], np.argpartition
+    monkeypatch.setattr(np, "argpartition", lambda a, *args, **kw: looked_at.append(a.size) or choose(a, *args, **kw))
+    found = list(G._scorer(0, np.arange(items), factors, None, 3)([user]))[0].to_pylist()[0]
+    assert found["items"] == [1, 2, 3] and not found["open"]
+    assert sum(looked_at) == G.PART

spend_per_user_window: shuffle orders once and carry the first order along

Symptom: spend_per_user_window shuffled ten times as much as it read, and parsed every order message twice.
Evidence: on 800,000 orders it wrote 251 MB and read 302 MB of shuffle data; 132 MB of that were 16 million window rows, sent to a join that only looked up each user's first order. The largest task held 369 MB.
Fix: the first order is now aggregated together with the sums. Orders are shuffled once, by user and hour, and windows are built there, so the join, the second parse and two more shuffles are gone. Orders near the border of an hour go to both sides.
Effect: at 1 GB of input CPU 1291 -> 708 s, shuffle 2.54 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 679 -> 252 MB; at 6 GB of input CPU 4846 -> 3490 s, shuffle 15.37 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 1342 -> 608 MB; with hot keys, at 1 GB of input CPU 892 -> 797 s, shuffle 2.54 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 679 -> 252 MB.

@@ -25,6 +25,9 @@ from pyspark.sql.types import LongType
 
 from eventlens.functions.time import window_end_ms
 
+#: Length of a stretch of time, in window sizes.  About one row in six has windows in two stretches.
+STRETCH_SIZES = 6
+
 #: A function that aggregates a column, and the column.
 Aggregate = tuple[Callable[[str | Column], Column], str | Column]
 
@@ -99,8 +102,34 @@ def windowed_agg(df: DataFrame, time_col: str | Column, keys: Sequence[str | Col
     return grouped.select(window_end_ms("window").alias("window_end_ms"), *rest, "window")
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _agg_by_stretch(df: DataFrame, ms: Column, keys: Sequence[str], aggs: Mapping[str, Aggregate],
+                    size_ms: int, slide_ms: int) -> DataFrame:
+    """``sliding_agg`` with a single shuffle, by keys and stretch of time.
+
+    Each row goes to every stretch in which one of its windows ends, so a stretch's windows are complete.
+    """
+    def stretch(end: Column) -> Column:
+        return F.call_function("div", end, F.lit(STRETCH_SIZES * size_ms).cast("bigint"))
+
+    first_end = pane_end_ms(ms, slide_ms)
+    last_end = F.try_add(first_end, F.lit(size_ms - slide_ms).cast("bigint"))
+    rows = (df.withColumn("_stretch", F.explode(F.sequence(stretch(first_end), stretch(last_end))))
+            .repartition(2 * _shuffle_partitions(df), *keys, "_stretch"))  # twice as many tasks, as rows grow in them
+    panes = (rows.groupBy(*keys, first_end.alias("_pane_end"), "_stretch")
+             .agg(*[how(value).alias(name) for name, (how, value) in aggs.items()]))
+    return (panes.withColumn("window_end_ms", F.explode(window_ends_ms(F.col("_pane_end"), size_ms, slide_ms)))
+            .where(stretch(F.col("window_end_ms")) == F.col("_stretch"))
+            .groupBy(*keys, "window_end_ms", "_stretch")
+            .agg(*[how(name).alias(name) for name, (how, _) in aggs.items()])
+            .select("window_end_ms", *keys, *aggs))
+
+
 def sliding_agg(df: DataFrame, time_col: str | Column, keys: Sequence[str], aggs: Mapping[str, Aggregate],
-                size: str, slide: str) -> DataFrame:
+                size: str, slide: str, by_stretch: bool = False) -> DataFrame:
     """Mergeable aggregates per sliding window and keys: ``window_end_ms, *keys`` and the names of ``aggs``.
 
     Each aggregate is a function that also merges its own results (``F.sum``, ``F.min``, ``F.max``), with
@@ -109,6 +138,9 @@ def sliding_agg(df: DataFrame, time_col: str | Column, keys: Sequence[str], aggs
     together by key before they fan out into the size / slide windows that hold them, so the copies are
     never shuffled, and a key with many events costs one row per pane.  Otherwise the windows are
     expanded directly from the rows.
+
+    Where most keys have one row per pane, panes save nothing before a shuffle.  With ``by_stretch``, rows
+    are shuffled once instead, by keys and stretch of time, which also spreads a busy key over many tasks.
     """
     tcol = _as_col(time_col)
     sizes = _integer_windows(df, size, slide)
@@ -116,12 +148,13 @@ def sliding_agg(df: DataFrame, time_col: str | Column, keys: Sequence[str], aggs
         return windowed_agg(df, tcol, list(keys), [how(value).alias(name) for name, (how, value) in aggs.items()],
                             size, slide).drop("window")
     size_ms, slide_ms = sizes
+    if by_stretch:
+        return _agg_by_stretch(df, _millis(df, tcol), keys, aggs, size_ms, slide_ms)
     panes = (df.groupBy(pane_end_ms(_millis(df, tcol), slide_ms).alias("_pane_end"), *keys)
              .agg(*[how(value).alias(name) for name, (how, value) in aggs.items()]))
     ends = window_ends_ms(F.col("_pane_end"), size_ms, slide_ms)
     # a fixed number: adaptive execution would merge these small partitions, which are about to grow
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (panes.repartition(partitions, *keys).withColumn("window_end_ms", F.explode(ends))
+    return (panes.repartition(_shuffle_partitions(df), *keys).withColumn("window_end_ms", F.explode(ends))
             .groupBy("window_end_ms", *keys).agg(*[how(name).alias(name) for name, (how, _) in aggs.items()]))
 
 

@@ -66,10 +66,19 @@ def spend_per_user_window(orders: DataFrame, size: str = SPEND_WINDOW, slide: st
                           by_arrival: bool = False) -> DataFrame:
     """Per sliding window and user: total_price, order_count and the first order's
     item_id, city and first_ts_ms.  ``by_arrival`` windows on ``msg_time`` instead of
-    the order's own timestamp (and then also picks the first order by arrival)."""
-    totals = _window_totals(orders, size, slide, by_arrival)
-    return _with_first_order(totals, orders, by_arrival).select(
-        "window_end_ms", "user_id", "total_price", "order_count", "item_id", "city", "first_ts_ms")
+    the order's own timestamp (and then also picks the first order by arrival).
+
+    The first order travels with the sums: there are many more rows per window and user than orders,
+    so looking it up afterwards would cost more than everything else.
+    """
+    time_col = "msg_time" if by_arrival else "ts_ms"
+    first = F.struct(F.col(time_col).alias("at"), "msg_partition", "msg_offset", "item_id", "city", "ts_ms")
+    totals = sliding_agg(orders, time_col, ["user_id"],
+                         {"total_price": (F.sum, "price"), "order_count": (F.sum, F.lit(1).cast("bigint")),
+                          "_first": (F.min, first)}, size, slide, by_stretch=True)
+    return totals.where(F.col("user_id").isNotNull()).select(
+        "window_end_ms", "user_id", "total_price", "order_count", "_first.item_id", "_first.city",
+        F.col("_first.ts_ms").alias("first_ts_ms"))
 
 
 def top_spenders(orders: DataFrame, n: int = 10, size: str = SPEND_WINDOW,

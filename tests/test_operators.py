@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.sequence import adjacent_pairs
 from eventlens.operators.topn import top_n
-from eventlens.operators.windows import duration_seconds, sliding_counts, windowed_agg
+from eventlens.operators.windows import duration_seconds, sliding_agg, sliding_counts, windowed_agg
 
 
 def test_duration_seconds():
@@ -34,6 +34,21 @@ def test_pane_counts_equal_direct_expansion(spark, size, slide):
     assert got == want
 
 
+def test_windows_by_stretch_equal_windows_by_pane(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice([1, 2, 3, None]), rng.randrange(-9_000_000, 9_000_000), rng.choice(["a", "b", None]))
+            for _ in range(1000)]
+    # a busy key, a border between stretches, no time, and times at the ends of 64 bits
+    rows += [(1, 3_600_000, "c")] * 50 + [(1, 3_599_999, "d"), (2, None, "e"), (2, 2 ** 63 - 1, "f"),
+                                         (2, 2 ** 63 - 700_000, "g"), (3, 700_000 - 2 ** 63, "h")]
+    df = spark.createDataFrame(rows, "k int, ms bigint, tag string")
+    aggs = {"n": (F.sum, F.lit(1).cast("bigint")), "first": (F.min, F.struct("ms", "tag"))}
+    want = sliding_agg(df, "ms", ["k"], aggs, "600 seconds", "20 seconds")
+    got = sliding_agg(df, "ms", ["k"], aggs, "600 seconds", "20 seconds", by_stretch=True)
+    assert got.columns == want.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
 def test_top_n_keeps_first_n_and_breaks_ties(spark):
     df = spark.createDataFrame([(1, "a", 5), (1, "b", 5), (1, "c", 9), (2, "z", 1)], "g int, k string, v int")
     got = sorted(tuple(r) for r in top_n(df, ["g"], [F.desc("v"), F.asc("k")], 2)

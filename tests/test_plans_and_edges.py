@@ -40,6 +40,23 @@ def test_order_json_is_parsed_once_per_message(spark, small_dir):
     assert text.count("parseJson(") == 1
 
 
+def test_spend_per_user_window_shuffles_orders_once(spark, small_dir):
+    text = _formatted(O.spend_per_user_window_job(spark, small_dir)).partition("\n\n")[0]
+    assert text.count("Exchange") == 2  # copies of messages, then orders
+    assert "Join" not in text
+
+
+def test_orders_without_a_user_are_in_no_total(spark):
+    # Made-up orders; the second user is unknown.
+    rows = [(0, 0, 1, 7, None, 10.5, 1000), (0, 1, None, 8, "c", 30.0, 1000), (0, 2, 1, None, "c", 1.0, 1000)]
+    orders = spark.createDataFrame(rows, "msg_partition int, msg_offset bigint, user_id bigint, item_id bigint, "
+                                         "city string, price double, ts_ms bigint") \
+        .withColumn("msg_time", F.lit(None).cast("timestamp"))
+    totals = {tuple(r)[1:] for r in O.spend_per_user_window(orders).collect()}
+    assert totals == {(1, 11.5, 2, 7, None, 1000)}
+    assert {tuple(r)[1:] for r in O.top_spenders(orders).collect()} == {(1, 11.5, 7, None, 1000, 2)}
+
+
 def test_top_spenders_hand_case(spark):
     # Made-up orders: equal totals, the first item of a user, and a one-row window.
     base = 1_772_409_600_000
